@@ -54,16 +54,14 @@ def null_counts(tables: dict[str, DataFrame], runs: DataFrame, key: str = "submi
     parts = []
     for table, columns in TABLE_COLUMNS.items():
         counts = tables[table].groupBy(key).agg(
-            *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]
+            *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in columns]
         )
         entries = F.array(*[
             F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                     F.col(f"n.{c}").alias("null_count"))
+                     F.col(f"nulls_{c}").alias("null_count"))
             for c in columns
         ])
-        parts.append(
-            runs.select(key).alias("r").join(counts.alias("n"), key, "left").select(key, F.inline(entries))
-        )
+        parts.append(runs.select(key).join(counts, key, "left").select(key, F.inline(entries)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -99,11 +97,12 @@ def orphan_facts(tables: dict[str, DataFrame], key: str = "submission_id") -> Da
         ("gene", "gene_id", "dim_gene", "gene_id"),
         ("sample", "sample_id", "dim_sample", "sample_id"),
     ):
-        used = fact.select(key, fact_key).distinct()
-        known = tables[parent_table].select(key, F.col(parent_key).alias(fact_key)).distinct()
+        cols = list(dict.fromkeys([key, fact_key]))
+        used = fact.select(*cols).distinct()
+        known = tables[parent_table].select(*cols[:-1], F.col(parent_key).alias(fact_key)).distinct()
         # Null keys are kept apart from the join (a null never matches).
-        orphans = used.join(known, [key, fact_key], "left_anti").withColumn("_orphan", F.lit(True))
-        rows = fact.join(orphans, [key, fact_key], "inner").select(key, "gene_id", "sample_id")
+        orphans = used.join(known, cols, "left_anti")
+        rows = fact.join(orphans, cols, "inner").select(key, "gene_id", "sample_id")
         nulls = fact.where(F.col(fact_key).isNull()).select(key, "gene_id", "sample_id")
         out.append(rows.unionByName(nulls).withColumn("parent", F.lit(parent)))
     return out[0].unionByName(out[1]).unionByName(out[2])

@@ -36,9 +36,11 @@ class Stages:
 
     def __init__(self, landing: Landing, *, run_namespace: str | None = None,
                  loaded_at: dt.datetime | None = None, missing_label: str = "nan",
-                 submissions: DataFrame | None = None, workdir: str | None = None):
+                 submissions: DataFrame | None = None, workdir: str | None = None,
+                 run_ids: DataFrame | None = None):
         self.landing = landing
         self._workdir = workdir
+        self._run_ids = run_ids
         self.run_namespace = run_namespace or ids.new_namespace()
         self.loaded_at = (loaded_at or dt.datetime.now(dt.timezone.utc)).replace(tzinfo=None)
         self.missing_label = missing_label
@@ -72,18 +74,32 @@ class Stages:
         subs = self._submissions if self._submissions is not None else self.landing.submissions
         return subs
 
+    def _lines(self, table: DataFrame, file_key: str) -> DataFrame:
+        """A line table, restricted to the files of the chosen submissions when given."""
+        if self._submissions is None:
+            return table
+        wanted = self._submissions.select(F.col(file_key).alias("file_id"))
+        return table.join(wanted, "file_id", "left_semi")
+
+    @cached_property
+    def count_lines(self) -> DataFrame:
+        return self._lines(self.landing.count_lines, "counts_file_id")
+
+    @cached_property
+    def sheet_lines(self) -> DataFrame:
+        return self._lines(self.landing.sheet_lines, "samples_file_id")
+
     @cached_property
     def matrix(self) -> TextFiles:
-        return TextFiles(self.landing.count_lines)
+        return TextFiles(self.count_lines)
 
     @cached_property
     def sheet(self) -> TextFiles:
-        return TextFiles(self.landing.sheet_lines, sheet=True)
+        return TextFiles(self.sheet_lines, sheet=True)
 
     @cached_property
     def digests(self) -> DataFrame:
-        return self.keep(fp.file_digests(fp.landed_lines(self.landing.count_lines, self.landing.sheet_lines)),
-                         "file_digests")
+        return self.keep(fp.file_digests(fp.landed_lines(self.count_lines, self.sheet_lines)), "file_digests")
 
     @cached_property
     def fingerprints(self) -> DataFrame:
@@ -141,33 +157,50 @@ class Stages:
 
     # -- transform -------------------------------------------------------------------------
 
+    @cached_property
+    def run_ids(self) -> DataFrame:
+        """submission_id, run_id of submissions that passed ingest."""
+        if self._run_ids is not None:
+            return self._run_ids.select("submission_id", "run_id")
+        return self.ingest.where(F.col("status") == "PASS").select("submission_id", "run_id")
+
     @cached_property
     def curated(self) -> DataFrame:
         """Submissions passing ingest and validation, with their run identity."""
-        passed = self.validated.where(F.col("status") == "PASS").select("submission_id")
+        passed = self.validated.where(F.col("status") == "PASS").select(
+            "submission_id", "counts_sha256", "samples_sha256"
+        )
+        subs = self.submissions.select(
+            "submission_id", "dataset", "pipeline_version", "counts_file_id", "samples_file_id"
+        )
         return self.keep(
-            self.ingest.where(F.col("status") == "PASS")
-            .join(passed, "submission_id", "left_semi")
-            .join(self.submissions.select("submission_id", "counts_file_id", "samples_file_id"), "submission_id")
-            .select(
+            self.run_ids.join(passed, "submission_id").join(subs, "submission_id").select(
                 "submission_id", "run_id", "dataset", "pipeline_version",
                 "counts_sha256", "samples_sha256", "counts_file_id", "samples_file_id",
             ),
             "curated_runs",
         )
 
+    def gene_rows(self) -> DataFrame:
+        return reshape.gene_table(self.curated, self.matrix)
+
+    def sample_rows(self) -> DataFrame:
+        return reshape.normalize_samples(self.curated, self.sheet, missing_label=self.missing_label)
+
+    def expression_rows(self) -> DataFrame:
+        return reshape.expression_table(self.curated, self.matrix)
+
     @cached_property
     def genes(self) -> DataFrame:
-        return self.keep(reshape.gene_table(self.curated, self.matrix), "curated/genes", "submission_id")
+        return self.keep(self.gene_rows(), "curated/genes", "submission_id")
 
     @cached_property
     def samples(self) -> DataFrame:
-        return self.keep(reshape.normalize_samples(self.curated, self.sheet, missing_label=self.missing_label),
-                         "curated/samples", "submission_id")
+        return self.keep(self.sample_rows(), "curated/samples", "submission_id")
 
     @cached_property
     def expression(self) -> DataFrame:
-        return self.keep(reshape.expression_table(self.curated, self.matrix), "curated/expression", "submission_id")
+        return self.keep(self.expression_rows(), "curated/expression", "submission_id")
 
     @cached_property
     def transform_summary(self) -> DataFrame:

@@ -1,0 +1,35 @@
+"""Count matrices delivered as gzip-compressed text files.
+
+A gzip file cannot be split, so Spark reads each file whole in one task, in
+line order. Lines are numbered natively: `monotonically_increasing_id` counts
+rows within a partition, a file's rows are contiguous there, so a line's
+number is its ID minus the smallest ID of its file (a one-row-per-file
+aggregate, joined back without shuffling the lines). The lines are then
+repartitioned so later stages spread over the whole cluster instead of one
+task per file.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def read_gzip_lines(spark: SparkSession, folder: str, file_id_column: str = "file_id",
+                    partitions: int | None = None) -> DataFrame:
+    """file_id, line_no, line from `<folder>/<file_id_column>=<id>/*.gz`, one file per matrix.
+
+    The result has the shape of the `count_lines` landing table, so every matrix
+    operator reads it unchanged.
+    """
+    raw = (
+        spark.read.option("lineSep", "\n").text(folder)
+        .select(F.col(file_id_column).cast("long").alias("file_id"), F.col("value").alias("line"),
+                F.monotonically_increasing_id().alias("row_id"))
+    )
+    first = raw.groupBy("file_id").agg(F.min("row_id").alias("first_row"))
+    numbered = raw.join(first, "file_id").select(
+        "file_id", (F.col("row_id") - F.col("first_row")).alias("line_no"), "line"
+    )
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return numbered.repartition(n)
