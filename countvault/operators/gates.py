@@ -13,6 +13,8 @@ dimension copies)).
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +68,7 @@ class Gates:
             F.count("*").alias("samples"), F.count_if(any_null).alias("incomplete"),
         ))
 
+    @cached_property
     def _fact_keys(self) -> DataFrame:
         """Distinct fact keys with copy and negative-value counts."""
         run_col = "run_id" if "run_id" in self.fact.columns and self.key != "run_id" else None
@@ -79,14 +82,14 @@ class Gates:
         )
 
     def _fact_stats(self) -> DataFrame:
-        return self._per_run(self._fact_keys().groupBy(self.key).agg(
+        return self._per_run(self._fact_keys.groupBy(self.key).agg(
             F.sum("n").alias("facts"),
             F.sum("neg").alias("negative"),
             F.count_if("complete_key").alias("distinct_keys"),
         ))
 
     def _relationship(self, name: str, dim: DataFrame, col: str) -> DataFrame:
-        used = self._fact_keys().groupBy(self.key, col).agg(F.sum("n").alias("n"))
+        used = self._fact_keys.groupBy(self.key, col).agg(F.sum("n").alias("n"))
         known = dim.groupBy(self.key, col).agg(F.count("*").alias("d")).where(F.col(col).isNotNull())
         pairs = used.join(known, [self.key, col], "left").groupBy(self.key).agg(
             F.sum(F.col("n") * F.greatest(F.coalesce("d", F.lit(0)), F.lit(1))).alias("pairs"),

@@ -287,7 +287,8 @@ class Model:
                 a[1] += v > 0
                 a[2] += v == 0
             for sample, a in acc.items():
-                out[(sid, sample)] = (groups.get(sample), a[0], a[1], a[2])
+                total = a[0] if -(2**63) <= a[0] < 2**63 else None
+                out[(sid, sample)] = (groups.get(sample), total, a[1], a[2])
         return out
 
     def top_genes(self, k: int = 10) -> dict[tuple, tuple]:
