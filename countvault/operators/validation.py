@@ -443,3 +443,15 @@ def failure_counts(outcomes: DataFrame) -> DataFrame:
         .groupBy("first_failure")
         .agg(F.count("*").alias("submissions"), F.min("submission_id").alias("example_submission_id"))
     )
+
+
+# check_non_empty in plain SQL over the landing tables (DuckDB dialect), used in tests.
+CHECK_NON_EMPTY_SQL = """
+WITH subs AS (SELECT DISTINCT submission_id, counts_file_id, samples_file_id FROM submissions),
+m AS (SELECT file_id, count(DISTINCT line_no) FILTER (WHERE line_no >= 1) AS n FROM count_lines GROUP BY 1),
+s AS (SELECT file_id, count(DISTINCT line_no) FILTER (WHERE line_no >= 1) AS n FROM sheet_lines GROUP BY 1)
+SELECT submission_id, CAST(coalesce(m.n, 0) AS BIGINT) AS matrix_rows, CAST(coalesce(s.n, 0) AS BIGINT) AS sheet_rows,
+       CASE WHEN coalesce(m.n, 0) = 0 THEN 'matrix' WHEN coalesce(s.n, 0) = 0 THEN 'sheet' END AS failed_side,
+       CASE WHEN coalesce(m.n, 0) = 0 OR coalesce(s.n, 0) = 0 THEN 'FAIL' ELSE 'PASS' END AS status
+FROM subs LEFT JOIN m ON m.file_id = subs.counts_file_id LEFT JOIN s ON s.file_id = subs.samples_file_id
+"""

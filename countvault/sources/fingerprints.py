@@ -131,3 +131,21 @@ def verify_checksums(source_files: DataFrame, fingerprints: DataFrame) -> DataFr
         .otherwise(F.lit("MATCH"))
         .alias("result"),
     )
+
+
+# The same result in plain SQL over the landing tables (DuckDB dialect), used to test
+# file_fingerprints: whole files rebuilt with an ordered string_agg and hashed.
+FILE_FINGERPRINTS_SQL = """
+WITH lines AS (
+  SELECT DISTINCT file_id, 'counts' AS role, line_no, line FROM count_lines
+  UNION ALL
+  SELECT DISTINCT file_id, 'samples' AS role, line_no, line FROM sheet_lines
+), files AS (
+  SELECT file_id, role, string_agg(line || chr(10), '' ORDER BY line_no) AS content
+  FROM lines GROUP BY file_id, role
+)
+SELECT s.file_id, s.role, f.content IS NOT NULL AS present,
+       CAST(strlen(f.content) AS BIGINT) AS bytes, md5(f.content) AS md5, sha256(f.content) AS sha256
+FROM (SELECT DISTINCT file_id, role FROM source_files) s
+LEFT JOIN files f ON f.file_id = s.file_id AND f.role = s.role
+"""

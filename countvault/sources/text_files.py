@@ -22,11 +22,9 @@ REQUIRED_SHEET_COLUMNS = ("CellType", "FileName", "SampleName", "Status")
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_id, line_no), with the rows of a file in one partition."""
-    return (
-        lines.select("file_id", "line_no", "line")
-        .repartition("file_id")
-        .dropDuplicates(["file_id", "line_no"])
-    )
+    # Rows equal in (file_id, line_no) are identical copies, so a distinct over the three
+    # columns is a key-only hash aggregate (no sort, no first()).
+    return lines.select("file_id", "line_no", "line").repartition("file_id").distinct()
 
 
 class TextFiles:
@@ -147,3 +145,21 @@ class TextFiles:
             "file_id",
             F.filter(required, lambda c: ~F.array_contains(F.col("header"), c)).alias("missing_columns"),
         )
+
+
+# library_to_sample_id in plain SQL over the landing tables (DuckDB dialect), used in tests.
+LIBRARY_TO_SAMPLE_ID_SQL = r"""
+WITH headers AS (
+  SELECT DISTINCT l.file_id,
+         string_split(regexp_replace(regexp_replace(l.line, '\r$', ''), '^' || chr(65279), ''), chr(9)) AS names
+  FROM count_lines l JOIN (SELECT DISTINCT file_id FROM source_files WHERE role = 'counts') f USING (file_id)
+  WHERE l.line_no = 0
+), names AS (
+  SELECT unnest(names[3:]) AS raw FROM headers
+), unquoted AS (
+  SELECT CASE WHEN length(raw) >= 2 AND starts_with(raw, '"') AND ends_with(raw, '"')
+              THEN replace(raw[2:length(raw) - 1], '""', '"') ELSE raw END AS library_name
+  FROM names
+)
+SELECT DISTINCT library_name, replace(split_part(library_name, '_', 1), '-', '.') AS sample_id FROM unquoted
+"""

@@ -94,3 +94,20 @@ def run_daily_counts(spark: SparkSession, folder: str, state_dir: str, pattern:
     )
     query.awaitTermination()
     return daily_counts(_state(spark, state_dir))
+
+
+# The same result as one SQL window over the whole log (DuckDB dialect), used to test
+# the streaming job.
+DAILY_SUBMISSION_COUNTS_SQL = """
+WITH subs AS (SELECT DISTINCT * FROM submissions),
+ordered AS (
+  SELECT submission_id, retrieved_at,
+         max(retrieved_at) OVER (ORDER BY received_at, submission_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM subs
+)
+SELECT CAST(timezone('UTC', retrieved_at) AS DATE) AS day,
+       CAST(count(*) FILTER (WHERE prior_max IS NULL OR retrieved_at >= prior_max - INTERVAL 7 DAY) AS BIGINT) AS submissions,
+       CAST(count(*) FILTER (WHERE retrieved_at < prior_max - INTERVAL 7 DAY) AS BIGINT) AS late_dropped
+FROM ordered GROUP BY 1 HAVING submissions > 0
+"""

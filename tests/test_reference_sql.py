@@ -1,0 +1,49 @@
+"""Jobs against their plain-SQL statements, run by DuckDB over the same tables."""
+
+import datetime as dt
+
+import duckdb
+import pytest
+
+from countvault import jobs
+from countvault.operators.reports import RUN_PROVENANCE_SQL
+from countvault.operators.validation import CHECK_NON_EMPTY_SQL
+from countvault.sources.fingerprints import FILE_FINGERPRINTS_SQL
+from countvault.sources.text_files import LIBRARY_TO_SAMPLE_ID_SQL
+from countvault.streaming.daily_counts import DAILY_SUBMISSION_COUNTS_SQL
+from tests.conftest import data_root
+
+TABLES = ("submissions", "source_files", "count_lines", "sheet_lines", "run_manifests", "published_runs",
+          "check_queries")
+CASES = {
+    "file_fingerprints": (FILE_FINGERPRINTS_SQL, jobs.file_fingerprints),
+    "check_non_empty": (CHECK_NON_EMPTY_SQL, jobs.check_non_empty),
+    "library_to_sample_id": (LIBRARY_TO_SAMPLE_ID_SQL, jobs.library_to_sample_id),
+    "run_provenance": (RUN_PROVENANCE_SQL, jobs.run_provenance),
+    "daily_submission_counts": (DAILY_SUBMISSION_COUNTS_SQL, jobs.daily_submission_counts),
+}
+
+
+def normalise(value):
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value
+    return value
+
+
+def duck_rows(folder: str, sql: str) -> list[tuple]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    return sorted(tuple(normalise(v) for v in row) for row in con.sql(sql).fetchall())
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql(spark, folder, name):
+    path = f"{data_root()}/{folder}"
+    sql, job = CASES[name]
+    got = sorted(tuple(normalise(v) for v in row) for row in job(spark, path).collect())
+    assert got == duck_rows(path, sql)
