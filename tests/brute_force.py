@@ -316,3 +316,52 @@ class Model:
                 kept[day] += 1
             best = t if best is None else max(best, t)
         return {d: (kept[d], late.get(d, 0)) for d in kept}
+
+
+def check_rows(model: Model) -> dict[str, dict]:
+    """Per check query: {submission_id or (submission_id, position): (checked, failed, extra)}."""
+    out = {name: {} for name in (
+        "leading_columns", "id_present", "id_unique", "length_present", "length_positive", "has_libraries",
+        "library_ids_unique", "required_columns", "sheet_ids_unique", "metadata_null_fraction",
+        "counts_present", "counts_non_negative", "counts_integral", "reconcile")}
+    for sid, s in model.submissions.items():
+        m = model.matrix(s["counts_file_id"])
+        sh = model.sheet(s["samples_file_id"])
+        if m is not None:
+            header, data = m
+            n = len(data)
+            ids = [whole(d[0] if d else None) for d in data]
+            lens = [whole(d[1] if len(d) > 1 else None) for d in data]
+            good = [i for i in ids if i is not None]
+            libs = header[2:]
+            out["leading_columns"][sid] = (1, int(header[:2] != ["EntrezGeneID", "Length"]))
+            out["id_present"][sid] = (n, sum(i is None for i in ids))
+            out["id_unique"][sid] = (len(good), len(good) - len(set(good)))
+            out["length_present"][sid] = (n, sum(v is None for v in lens))
+            out["length_positive"][sid] = (n, sum(v is not None and v <= 0 for v in lens))
+            out["has_libraries"][sid] = (1, int(len(header) < 3))
+            out["library_ids_unique"][sid] = (len(libs), len(libs) - len({sample_id_of(x) for x in libs}))
+            for p in range(3, len(header) + 1):
+                cells = [d[p - 1] if p - 1 < len(d) else None for d in data]
+                lib = header[p - 1]
+                out["counts_present"][(sid, p)] = (n, sum(c is None for c in cells), lib)
+                out["counts_non_negative"][(sid, p)] = (n, sum(negative(c) for c in cells), lib)
+                out["counts_integral"][(sid, p)] = (n, sum(c is not None and whole(c) is None for c in cells), lib)
+        if sh is not None:
+            sheader, rows = sh
+            missing = [c for c in sorted(REQUIRED) if c not in sheader]
+            keys = [strip(r["SampleName"]) if r["SampleName"] is not None else "nan" for r in rows]
+            nulls = sum(1 for r in rows for c in REQUIRED if r[c] is None)
+            frac = nulls / (4 * len(rows)) if rows else None
+            out["required_columns"][sid] = (4, len(missing), missing)
+            out["sheet_ids_unique"][sid] = (len(rows), len(rows) - len(set(keys)))
+            status = "FAIL" if frac is not None and frac > s["max_metadata_null_fraction"] else "PASS"
+            out["metadata_null_fraction"][sid] = (len(rows), nulls, frac, status)
+        if m is not None and sh is not None:
+            mids = {sample_id_of(x) for x in m[0][2:]}
+            sids = {strip(r["SampleName"]) if r["SampleName"] is not None else "nan" for r in sh[1]}
+            for x in mids - sids:
+                out["reconcile"][(sid, x)] = "missing"
+            for x in sids - mids:
+                out["reconcile"][(sid, x)] = "extra"
+    return out
