@@ -68,29 +68,42 @@ def null_counts(tables: dict[str, DataFrame], runs: DataFrame, key: str = "submi
     return out.select(key, "table_name", "column_name", F.coalesce("null_count", F.lit(0)).cast("long").alias("null_count"))
 
 
-def duplicate_keys(tables: dict[str, DataFrame], key: str = "submission_id") -> DataFrame:
+def fact_key_counts(fact: DataFrame, key: str = "submission_id") -> DataFrame:
+    """Distinct (key, run_id, gene_id, sample_id) of the facts with their copy count `n`.
+
+    One aggregate over the fact table, shared by the duplicate-key and orphan checks.
+    """
+    cols = list(dict.fromkeys([key, "run_id", "gene_id", "sample_id"]))
+    return fact.groupBy(*cols).agg(F.count("*").alias("n"))
+
+
+def duplicate_keys(tables: dict[str, DataFrame], key: str = "submission_id",
+                   fact_keys: DataFrame | None = None) -> DataFrame:
     """key, table_name, gene_id, sample_id, copies: primary keys present more than once.
 
     Nulls in key columns group together, so two null keys are a repeat.
     """
+    keys = fact_keys if fact_keys is not None else fact_key_counts(tables["fact_expression"], key)
     gene = tables["dim_gene"].groupBy(key, "gene_id").agg(F.count("*").alias("copies")).select(
         key, F.lit("dim_gene").alias("table_name"), "gene_id", F.lit(None).cast("string").alias("sample_id"), "copies"
     )
     sample = tables["dim_sample"].groupBy(key, "sample_id").agg(F.count("*").alias("copies")).select(
         key, F.lit("dim_sample").alias("table_name"), F.lit(None).cast("long").alias("gene_id"), "sample_id", "copies"
     )
-    fact = tables["fact_expression"].groupBy(key, "gene_id", "sample_id").agg(F.count("*").alias("copies")).select(
+    fact = keys.groupBy(key, "gene_id", "sample_id").agg(F.sum("n").alias("copies")).select(
         key, F.lit("fact_expression").alias("table_name"), "gene_id", "sample_id", "copies"
     )
     return gene.unionByName(sample).unionByName(fact).where(F.col("copies") > 1)
 
 
-def orphan_facts(tables: dict[str, DataFrame], key: str = "submission_id") -> DataFrame:
+def orphan_facts(tables: dict[str, DataFrame], key: str = "submission_id",
+                 fact_keys: DataFrame | None = None) -> DataFrame:
     """key, gene_id, sample_id, parent: fact rows whose run, gene or sample is unknown.
 
-    A null key never matches, and repeated fact rows give repeated output rows.
+    A null key never matches, and repeated fact rows give repeated output rows:
+    orphans are found on the distinct fact keys and expanded by their copy count.
     """
-    fact = tables["fact_expression"]
+    keys = fact_keys if fact_keys is not None else fact_key_counts(tables["fact_expression"], key)
     out = []
     for parent, fact_key, parent_table, parent_key in (
         ("run", "run_id", "pipeline_run", "run_id"),
@@ -98,13 +111,14 @@ def orphan_facts(tables: dict[str, DataFrame], key: str = "submission_id") -> Da
         ("sample", "sample_id", "dim_sample", "sample_id"),
     ):
         cols = list(dict.fromkeys([key, fact_key]))
-        used = fact.select(*cols).distinct()
-        known = tables[parent_table].select(*cols[:-1], F.col(parent_key).alias(fact_key)).distinct()
-        # Null keys are kept apart from the join (a null never matches).
-        orphans = used.join(known, cols, "left_anti")
-        rows = fact.join(orphans, cols, "inner").select(key, "gene_id", "sample_id")
-        nulls = fact.where(F.col(fact_key).isNull()).select(key, "gene_id", "sample_id")
-        out.append(rows.unionByName(nulls).withColumn("parent", F.lit(parent)))
+        known = tables[parent_table].select(*cols[:-1], F.col(parent_key).alias(fact_key)) \
+            .where(F.col(fact_key).isNotNull()).distinct()
+        # A null key never matches the anti join, so it is reported too.
+        orphan_keys = keys.join(known, cols, "left_anti")
+        out.append(
+            orphan_keys.select(key, "gene_id", "sample_id", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
+            .select(key, "gene_id", "sample_id", F.lit(parent).alias("parent"))
+        )
     return out[0].unionByName(out[1]).unionByName(out[2])
 
 

@@ -227,13 +227,17 @@ class Stages:
     def null_counts(self) -> DataFrame:
         return warehouse.null_counts(self.tables, self.curated)
 
+    @cached_property
+    def fact_keys(self) -> DataFrame:
+        return warehouse.fact_key_counts(self.tables["fact_expression"])
+
     @cached_property
     def duplicate_keys(self) -> DataFrame:
-        return warehouse.duplicate_keys(self.tables)
+        return warehouse.duplicate_keys(self.tables, fact_keys=self.fact_keys)
 
     @cached_property
     def orphan_facts(self) -> DataFrame:
-        return warehouse.orphan_facts(self.tables)
+        return warehouse.orphan_facts(self.tables, fact_keys=self.fact_keys)
 
     @cached_property
     def load_status(self) -> DataFrame:
