@@ -30,8 +30,10 @@ def _landing(spark: SparkSession, folder: str) -> Landing:
     return Landing.read(spark, folder)
 
 
-def _stages(spark: SparkSession, folder: str, **kw) -> Stages:
-    return Stages(_landing(spark, folder), **kw)
+def _stages(spark: SparkSession, folder: str, through: str | None = None, **kw) -> Stages:
+    """All stages over the landing tables in `folder`, materialized up to `through`."""
+    st = Stages(_landing(spark, folder), **kw)
+    return st.warm(through) if through else st
 
 
 def _files_of_role(landing: Landing, role: str) -> DataFrame:
@@ -88,7 +90,7 @@ def ingest_submissions(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_run_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ingest, validation and transform records as sorted-key JSON; return them as text."""
-    st = _stages(spark, folder)
+    st = _stages(spark, folder, "validated")
     out = new_job_folder(spark, "records")
     manifests.write_records(st.ingest, f"{out}/ingest")
     manifests.write_records(st.validated, f"{out}/validation")
@@ -183,20 +185,20 @@ def validation_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """One validation record per submission, also written as sorted-key JSON."""
-    st = _stages(spark, folder)
+    st = _stages(spark, folder, "validated")
     manifests.write_records(st.validated, f"{new_job_folder(spark, 'validation')}/records")
     return st.validated
 
 
 def validation_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return failure_counts(_stages(spark, folder).validated)
+    return failure_counts(_stages(spark, folder, "validated").validated)
 
 
 # -- transform -------------------------------------------------------------------------------
 
 
 def gene_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _stages(spark, folder).genes
+    return _stages(spark, folder, "curated").genes
 
 
 def unpivot_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,21 +220,21 @@ def library_to_sample_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_samples(spark: SparkSession, folder: str) -> DataFrame:
-    return _stages(spark, folder).samples
+    return _stages(spark, folder, "curated").samples
 
 
 def sample_group_label(spark: SparkSession, folder: str) -> DataFrame:
-    return _stages(spark, folder).samples.select("submission_id", "sample_id", "group_name")
+    return _stages(spark, folder, "curated").samples.select("submission_id", "sample_id", "group_name")
 
 
 def transform_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _stages(spark, folder).transform_summary
+    return _stages(spark, folder, "curated").transform_summary
 
 
 def curate_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """Write curated genes, samples and expression (zstd Parquet per submission), the
     manifests beside them and the transform summary; return the expression rows."""
-    st = _stages(spark, folder)
+    st = _stages(spark, folder, "curated")
     manifests.write_records(
         manifests.manifest_record(
             st.ingest.join(st.curated.select("submission_id", "counts_file_id", "samples_file_id"), "submission_id"),
@@ -250,28 +252,28 @@ def curate_submissions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_run_record(spark: SparkSession, folder: str) -> DataFrame:
-    return _stages(spark, folder).run_records
+    return _stages(spark, folder, "curated").run_records
 
 
 def load_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    st = _stages(spark, folder)
+    st = _stages(spark, folder, "curated")
     return st.tables["dim_sample"]
 
 
 def enforce_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    return _stages(spark, folder).null_counts
+    return _stages(spark, folder, "curated").null_counts
 
 
 def enforce_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return _stages(spark, folder).duplicate_keys
+    return _stages(spark, folder, "curated").duplicate_keys
 
 
 def enforce_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return _stages(spark, folder).orphan_facts
+    return _stages(spark, folder, "curated").orphan_facts
 
 
 def _loaded_warehouse(spark: SparkSession, folder: str) -> tuple[Stages, Warehouse, DataFrame]:
-    st = _stages(spark, folder)
+    st = _stages(spark, folder, "curated")
     wh = Warehouse(spark, f"{st.workdir}/warehouse")
     report = wh.load(st.curated, st.genes, st.samples, st.expression, st.loaded_at)
     report = st.keep(report, "load_report")
@@ -295,7 +297,7 @@ def publish_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _gates(spark: SparkSession, folder: str) -> gate_ops.Gates:
-    return _stages(spark, folder).gates
+    return _stages(spark, folder, "loaded").gates
 
 
 def gene_id_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,13 +351,13 @@ def gate_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdict(spark: SparkSession, folder: str) -> DataFrame:
     """One verdict per published run from its gate results."""
-    st = _stages(spark, folder)
+    st = _stages(spark, folder, "loaded")
     return gate_ops.verdict(st.gates.results(), st.loaded)
 
 
 def custom_sql_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Every user-written SQL check against every published run."""
-    st = _stages(spark, folder)
+    st = _stages(spark, folder, "loaded")
     checks = [(r.check_id, r.sql_text) for r in st.landing.check_queries.select("check_id", "sql_text").collect()]
     loaded = st.loaded
     tables = {name: st.loaded_table(name) for name in st.tables}
@@ -367,11 +369,11 @@ def run_provenance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_group_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sample_group_counts(_stages(spark, folder).loaded_table("dim_sample"))
+    return reports.sample_group_counts(_stages(spark, folder, "loaded").loaded_table("dim_sample"))
 
 
 def warehouse_counts(spark: SparkSession, folder: str) -> DataFrame:
-    st = _stages(spark, folder)
+    st = _stages(spark, folder, "loaded")
     return reports.warehouse_counts(st.loaded, st.loaded_table("dim_gene"), st.loaded_table("dim_sample"),
                                     st.loaded_table("fact_expression"))
 
@@ -418,26 +420,26 @@ def report_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def library_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    st = _stages(spark, folder)
+    st = _stages(spark, folder, "loaded")
     return analytics.library_sizes(st.loaded_table("fact_expression"), st.loaded_table("dim_sample"))
 
 
 def group_mean_expression(spark: SparkSession, folder: str) -> DataFrame:
-    st = _stages(spark, folder)
+    st = _stages(spark, folder, "loaded")
     return analytics.group_mean_expression(st.loaded_table("fact_expression"), st.loaded_table("dim_sample"))
 
 
 def top_genes_per_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_genes_per_sample(_stages(spark, folder).loaded_table("fact_expression"))
+    return analytics.top_genes_per_sample(_stages(spark, folder, "loaded").loaded_table("fact_expression"))
 
 
 def approx_distinct_genes_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    st = _stages(spark, folder)
+    st = _stages(spark, folder, "loaded")
     return analytics.approx_distinct_genes(st.loaded_table("dim_gene"), st.loaded)
 
 
 def expression_quantiles_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    st = _stages(spark, folder)
+    st = _stages(spark, folder, "loaded")
     return analytics.expression_quantiles(st.loaded_table("fact_expression"), st.loaded)
 
 

@@ -12,6 +12,7 @@ sends them back to the line tables. Publishing to the warehouse is in
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,13 @@ from countvault.sources.landing import Landing
 from countvault.sources.text_files import TextFiles
 
 
+def concurrently(*thunks) -> list:
+    """Run thunks that each submit Spark jobs on their own threads; return their results."""
+    with ThreadPoolExecutor(max_workers=len(thunks)) as pool:
+        futures = [pool.submit(t) for t in thunks]
+        return [f.result() for f in futures]
+
+
 class Stages:
     """Every stage of every submission in `landing`.
 
@@ -67,6 +75,23 @@ class Stages:
         writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
+    def warm(self, through: str = "curated") -> "Stages":
+        """Materialize the stages up to `through` ('validated', 'curated' or 'loaded').
+
+        Independent stages run as concurrent Spark jobs (file digests alongside the
+        validation rules; the three curated datasets together), so small stages do not
+        leave the cluster idle while they wait for each other.
+        """
+        _ = self.submissions, self.matrix, self.sheet, self.validation
+        concurrently(lambda: self.digests, lambda: self.validation.rule_table)
+        _ = self.ingest, self.validated
+        if through in ("curated", "loaded"):
+            _ = self.curated
+            concurrently(lambda: self.genes, lambda: self.samples, lambda: self.expression)
+        if through == "loaded":
+            _ = self.load_status
+        return self
+
     # -- sources ---------------------------------------------------------------------------
 
     @cached_property
