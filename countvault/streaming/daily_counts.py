@@ -8,8 +8,8 @@ a submission already seen counts once.
 Spark's own watermark moves once per micro-batch, not per row, so each
 micro-batch is handled in `foreachBatch`: the running maximum is a prefix
 maximum, computed in parallel as the maximum of (the state carried from
-earlier batches, the maxima of earlier days in the batch, the running maximum
-within the row's day). Every batch writes its classified rows to
+earlier batches, the maxima of earlier range slices of the batch, the running
+maximum within the row's slice). Every batch writes its classified rows to
 `<state>/epochs/epoch=<id>`, overwriting on a replay, so a restart from the
 checkpoint never counts a row twice.
 """
@@ -33,26 +33,36 @@ def _state(spark: SparkSession, state_dir: str) -> DataFrame:
         return spark.createDataFrame([], STATE_SCHEMA)
 
 
-def classify_batch(batch: DataFrame, seen: DataFrame, carried_max) -> DataFrame:
-    """submission_id, received_at, retrieved_at, late for the new rows of one batch."""
+def classify_batch(batch: DataFrame, seen: DataFrame, carried_max, slices: int | None = None) -> DataFrame:
+    """submission_id, received_at, retrieved_at, late for the new rows of one batch.
+
+    The running maximum of retrieved_at over the (received_at, submission_id) order
+    is a parallel prefix maximum: rows are range-partitioned on that order into
+    balanced slices (a busy hour or day is split like any other range), each slice
+    contributes its maximum to a prefix over the few slices, and a running maximum
+    within each slice finishes the job.
+    """
+    spark = batch.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["received_at", "submission_id"]
     rows = (
         batch.select("submission_id", "received_at", "retrieved_at")
         .dropDuplicates(["submission_id"])
         .join(seen, "submission_id", "left_anti")
-        .withColumn("block", F.date_trunc("day", "received_at"))
+        .repartitionByRange(n, *order)
+        .withColumn("slice", F.spark_partition_id())
     )
-    order = ["received_at", "submission_id"]
-    within = Window.partitionBy("block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = rows.groupBy("block").agg(F.max("retrieved_at").alias("block_max"))
-    earlier = blocks.select(
-        "block",
-        F.max("block_max").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    slice_max = rows.groupBy("slice").agg(F.max("retrieved_at").alias("slice_max"))
+    earlier = slice_max.select(
+        "slice",
+        F.max("slice_max").over(Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1))
         .alias("earlier_max"),
     )
+    within = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     prefix = F.greatest(
         F.max("retrieved_at").over(within), F.col("earlier_max"), F.lit(carried_max).cast("timestamp")
     )
-    return rows.join(earlier, "block").select(
+    return rows.join(earlier, "slice").select(
         "submission_id", "received_at", "retrieved_at",
         F.coalesce(F.col("retrieved_at") < prefix - F.expr(LATE_AFTER), F.lit(False)).alias("late"),
     )
