@@ -424,6 +424,13 @@ def library_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.library_sizes(st.loaded_table("fact_expression"), st.loaded_table("dim_sample"))
 
 
+def library_size_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples of each published run whose library size is under half or over twice the run median."""
+    st = _stages(spark, folder, "loaded")
+    sizes = analytics.library_sizes(st.loaded_table("fact_expression"), st.loaded_table("dim_sample"))
+    return analytics.library_size_outliers(sizes)
+
+
 def group_mean_expression(spark: SparkSession, folder: str) -> DataFrame:
     st = _stages(spark, folder, "loaded")
     return analytics.group_mean_expression(st.loaded_table("fact_expression"), st.loaded_table("dim_sample"))

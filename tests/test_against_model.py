@@ -127,3 +127,20 @@ def test_approximate_summaries_within_bounds(case, spark):
             first = values.index(got) + 1
             last = n - values[::-1].index(got)
             assert first - 0.01 * n <= q * n <= last + 0.01 * n, (ds, q)
+
+
+def test_library_size_outliers(case, spark):
+    import statistics
+
+    folder, model, _ = case
+    sizes = model.library_sizes()
+    per_run = {}
+    for (sid, sample), (_, total, _, _) in sizes.items():
+        per_run.setdefault(sid, []).append(total)
+    got = {(r.submission_id, r.sample_id): (r.run_median, r.outlier)
+           for r in jobs.library_size_outliers(spark, folder).collect()}
+    assert got.keys() == sizes.keys()
+    for (sid, sample), (_, total, _, _) in sizes.items():
+        med = statistics.median(per_run[sid])
+        ratio = total / med if med else None
+        assert got[(sid, sample)] == (pytest.approx(med), bool(ratio is not None and (ratio < 0.5 or ratio > 2)))
