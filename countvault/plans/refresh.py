@@ -10,6 +10,8 @@ published history, so running the refresh again publishes nothing new.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +39,7 @@ def refresh(spark: SparkSession, landing: Landing, state_dir: str) -> DataFrame:
     """submission_id, action ('published', 'failed' or 'skipped') for every submission."""
     state_dir = state_dir.rstrip("/")
     history = published_history(spark, landing, state_dir)
-    stages = Stages(landing, workdir=f"{state_dir}/work")
+    stages = Stages(landing, workdir=f"{state_dir}/work/{uuid.uuid4().hex}")
     subs = landing.submissions
     sources = stages.ingest.select("submission_id", *KEYS)
     pending = changed_sources(sources, history)

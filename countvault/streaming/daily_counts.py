@@ -10,12 +10,15 @@ micro-batch is handled in `foreachBatch`: the running maximum is a prefix
 maximum, computed in parallel as the maximum of (the state carried from
 earlier batches, the maxima of earlier range slices of the batch, the running
 maximum within the row's slice). Every batch writes its classified rows to
-`<state>/epochs/epoch=<id>`, overwriting on a replay, so a restart from the
-checkpoint never counts a row twice.
+`<state>/epochs/epoch=<id>/attempt=<new id>` and then notes the finished
+attempt in `<state>/done`; readers take one finished attempt per epoch, so a
+batch replayed after a restart from the checkpoint never counts a row twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,11 +29,27 @@ LATE_AFTER = "INTERVAL 7 DAYS"
 STATE_SCHEMA = "submission_id long, received_at timestamp, retrieved_at timestamp, late boolean, epoch long"
 
 
-def _state(spark: SparkSession, state_dir: str) -> DataFrame:
+DONE_SCHEMA = "epoch long, attempt string"
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        return spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/epochs")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], STATE_SCHEMA)
+        return spark.createDataFrame([], schema)
+
+
+def _state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Classified rows of every finished epoch, one attempt per epoch.
+
+    An epoch replayed after a stop is written again under a new attempt; the
+    `done` log names the finished attempts; one per epoch is read (a replay holds the
+    same rows).
+    """
+    done = _read(spark, f"{state_dir}/done", DONE_SCHEMA)
+    first = done.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    rows = _read(spark, f"{state_dir}/epochs", STATE_SCHEMA + ", attempt string")
+    return rows.join(first, ["epoch", "attempt"], "left_semi").drop("attempt")
 
 
 def classify_batch(batch: DataFrame, seen: DataFrame, carried_max, slices: int | None = None) -> DataFrame:
@@ -89,8 +108,10 @@ def run_daily_counts(spark: SparkSession, folder: str, state_dir: str, pattern:
         prior = _state(spark, state_dir).where(F.col("epoch") < epoch)
         carried = prior.agg(F.max("retrieved_at")).first()[0]
         out = classify_batch(batch, prior.select("submission_id"), carried)
-        (out.withColumn("epoch", F.lit(epoch).cast("long"))
-         .write.mode("overwrite").parquet(f"{state_dir}/epochs/epoch={epoch}"))
+        attempt = uuid.uuid4().hex
+        (out.write.mode("overwrite")
+         .parquet(f"{state_dir}/epochs/epoch={epoch}/attempt={attempt}"))
+        spark.createDataFrame([(epoch, attempt)], DONE_SCHEMA).write.mode("append").parquet(f"{state_dir}/done")
 
     reader = spark.readStream.schema(LANDING["submissions"])
     if max_files_per_trigger:

@@ -9,6 +9,8 @@ run is published twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from countvault.plans.runs import SubmissionRunner
@@ -24,7 +26,9 @@ def run_submission_stream(spark: SparkSession, landing: Landing, folder: str, st
     schema = LANDING["submissions"]
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        path = f"{state_dir}/events/epoch={epoch}"
+        # A replayed epoch is written again under a new attempt; the runner skips
+        # submissions it has already recorded.
+        path = f"{state_dir}/events/epoch={epoch}/attempt={uuid.uuid4().hex}"
         batch.write.mode("overwrite").parquet(path)
         runner.run(spark.read.schema(schema).parquet(path))
 
@@ -39,5 +43,5 @@ def run_submission_stream(spark: SparkSession, landing: Landing, folder: str, st
         .start()
     )
     query.awaitTermination()
-    seen = spark.read.schema(schema).parquet(f"{state_dir}/events")
+    seen = spark.read.schema(schema).parquet(f"{state_dir}/events/*/*")
     return runner.outcomes(seen)
