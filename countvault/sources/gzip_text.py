@@ -7,6 +7,10 @@ number is its ID minus the smallest ID of its file (a one-row-per-file
 aggregate, joined back without shuffling the lines). The lines are then
 repartitioned so later stages spread over the whole cluster instead of one
 task per file.
+
+Hadoop's line reader drops a UTF-8 byte-order mark at the very start of a
+file, so line 0 comes back without it. Header parsing removes a byte-order mark
+anyway; file digests must be taken from the landed lines, not from this reader.
 """
 
 from __future__ import annotations
