@@ -149,3 +149,15 @@ SELECT s.file_id, s.role, f.content IS NOT NULL AS present,
 FROM (SELECT DISTINCT file_id, role FROM source_files) s
 LEFT JOIN files f ON f.file_id = s.file_id AND f.role = s.role
 """
+
+
+# verify_checksums in plain SQL over the landing tables (DuckDB dialect), used in tests.
+VERIFY_CHECKSUMS_SQL = f"""
+WITH fp AS ({FILE_FINGERPRINTS_SQL})
+SELECT s.file_id, s.submission_id, s.role, lower(s.expected_md5) AS expected_md5, fp.md5 AS observed_md5,
+       CASE WHEN NOT fp.present THEN 'ABSENT'
+            WHEN s.expected_md5 IS NULL OR lower(s.expected_md5) <> fp.md5 THEN 'MISMATCH'
+            ELSE 'MATCH' END AS result
+FROM (SELECT DISTINCT file_id, submission_id, role, expected_md5 FROM source_files) s
+JOIN fp ON fp.file_id = s.file_id AND fp.role = s.role
+"""

@@ -8,7 +8,7 @@ import pytest
 from countvault import jobs
 from countvault.operators.reports import RUN_PROVENANCE_SQL
 from countvault.operators.validation import CHECK_NON_EMPTY_SQL
-from countvault.sources.fingerprints import FILE_FINGERPRINTS_SQL
+from countvault.sources.fingerprints import FILE_FINGERPRINTS_SQL, VERIFY_CHECKSUMS_SQL
 from countvault.sources.text_files import LIBRARY_TO_SAMPLE_ID_SQL
 from countvault.streaming.daily_counts import DAILY_SUBMISSION_COUNTS_SQL
 from tests.conftest import data_root
@@ -18,6 +18,7 @@ TABLES = ("submissions", "source_files", "count_lines", "sheet_lines", "run_mani
 CASES = {
     "file_fingerprints": (FILE_FINGERPRINTS_SQL, jobs.file_fingerprints),
     "check_non_empty": (CHECK_NON_EMPTY_SQL, jobs.check_non_empty),
+    "verify_checksums": (VERIFY_CHECKSUMS_SQL, jobs.verify_checksums),
     "library_to_sample_id": (LIBRARY_TO_SAMPLE_ID_SQL, jobs.library_to_sample_id),
     "run_provenance": (RUN_PROVENANCE_SQL, jobs.run_provenance),
     "daily_submission_counts": (DAILY_SUBMISSION_COUNTS_SQL, jobs.daily_submission_counts),
