@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from countvault import jobs
-from countvault.operators.analytics import DUPLICATE_DELIVERIES_SQL
+from countvault.operators.analytics import CHANGED_SOURCES_SQL, DUPLICATE_DELIVERIES_SQL
 from countvault.operators.reports import RUN_PROVENANCE_SQL
 from countvault.operators.validation import CHECK_NON_EMPTY_SQL
 from countvault.sources.fingerprints import FILE_FINGERPRINTS_SQL, VERIFY_CHECKSUMS_SQL
@@ -19,6 +19,7 @@ TABLES = ("submissions", "source_files", "count_lines", "sheet_lines", "run_mani
 CASES = {
     "file_fingerprints": (FILE_FINGERPRINTS_SQL, jobs.file_fingerprints),
     "check_non_empty": (CHECK_NON_EMPTY_SQL, jobs.check_non_empty),
+    "changed_sources": (CHANGED_SOURCES_SQL, jobs.changed_sources),
     "duplicate_deliveries": (DUPLICATE_DELIVERIES_SQL, jobs.duplicate_deliveries),
     "verify_checksums": (VERIFY_CHECKSUMS_SQL, jobs.verify_checksums),
     "library_to_sample_id": (LIBRARY_TO_SAMPLE_ID_SQL, jobs.library_to_sample_id),
