@@ -109,3 +109,25 @@ def write_records(df: DataFrame, path: str, partition_by: str | None = None) ->
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.json(path)
+
+
+# scan_manifest in plain SQL over run_manifests (DuckDB dialect), used in tests.
+SCAN_MANIFEST_SQL = """
+WITH m AS (SELECT DISTINCT run_id, body FROM run_manifests),
+r AS (
+  SELECT run_id, body,
+         CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT' ELSE false END AS readable
+  FROM m
+)
+SELECT run_id, readable,
+       CASE WHEN readable THEN json_extract_string(body, '$.dataset') END AS dataset,
+       CASE WHEN readable THEN json_extract_string(body, '$.pipeline_version') END AS pipeline_version,
+       CASE WHEN readable THEN TRY_CAST(json_extract_string(body, '$.retrieved_at') AS TIMESTAMPTZ) END AS retrieved_at,
+       CASE WHEN readable THEN json_extract_string(body, '$.sources.counts.sha256') END AS counts_sha256,
+       CASE WHEN readable THEN json_extract_string(body, '$.sources.counts.md5') END AS counts_md5,
+       CASE WHEN readable THEN TRY_CAST(json_extract(body, '$.sources.counts.output_bytes') AS BIGINT) END AS counts_bytes,
+       CASE WHEN readable THEN json_extract_string(body, '$.sources.samples.sha256') END AS samples_sha256,
+       CASE WHEN readable THEN json_extract_string(body, '$.sources.samples.md5') END AS samples_md5,
+       CASE WHEN readable THEN TRY_CAST(json_extract(body, '$.sources.samples.bytes') AS BIGINT) END AS samples_bytes
+FROM r
+"""
