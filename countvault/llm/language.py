@@ -83,7 +83,7 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     for name in languages:
         rate = F.when(F.col("lang") == name, F.lit(min(1.0, 1.2 * each / counts[name]))).otherwise(rate)
     place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - window // 2, F.lit(1))).cast("int") + 1
-    sample = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < rate * (1 << 20))
+    sample = (rows.where(F.rand(7) < rate)
               .select("lang", F.substring("text", place, F.lit(window)).alias("text")).limit(2 * max_windows).collect())
     taken, windows, labels = dict.fromkeys(languages, 0), [], []
     for r in sorted(sample, key=lambda r: (r.lang, r.text[::-1])):
