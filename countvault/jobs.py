@@ -8,6 +8,8 @@ checkpoint folder (`spark.checkpoint.dir`).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,17 +91,19 @@ def ingest_submissions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_run_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the ingest, validation and transform records as sorted-key JSON; return them as text."""
-    st = _stages(spark, folder, "validated")
+    """Write the record of every stage, ingest to quality, as sorted-key JSON; return them as text."""
+    st, _, report, _, verdicts = _published_gates(spark, folder)
     out = new_job_folder(spark, "records")
     manifests.write_records(st.ingest, f"{out}/ingest")
     manifests.write_records(st.validated, f"{out}/validation")
     manifests.write_records(st.transform_summary, f"{out}/transform")
+    manifests.write_records(report, f"{out}/load")
+    manifests.write_records(verdicts, f"{out}/quality")
     parts = [
         spark.read.text(f"{out}/{stage}").select(F.lit(stage).alias("stage"), F.col("value").alias("record"))
-        for stage in ("ingest", "validation", "transform")
+        for stage in ("ingest", "validation", "transform", "load", "quality")
     ]
-    records = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    records = reduce(DataFrame.unionByName, parts)
     return records.select(
         "stage", F.get_json_object("record", "$.submission_id").cast("long").alias("submission_id"), "record"
     )
@@ -256,8 +260,10 @@ def load_run_record(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the gene and sample dimensions of every curated run; return the samples."""
     st = _stages(spark, folder, "curated")
-    return st.tables["dim_sample"]
+    st.keep(st.tables["dim_gene"], "dimensions/dim_gene")
+    return st.keep(st.tables["dim_sample"], "dimensions/dim_sample")
 
 
 def enforce_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,19 +346,21 @@ def _published_gates(spark: SparkSession, folder: str):
     checks = st.keep(checks, "gate_results")
     verdicts = gate_ops.verdict(checks, runs)
     manifests.write_records(verdicts, f"{st.workdir}/records/verdicts")
-    return st, wh, checks, verdicts
+    return st, wh, report, checks, verdicts
 
 
 def gate_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Load, then run the eight gates on every published run and write one verdict per run."""
-    _, _, checks, _ = _published_gates(spark, folder)
+    _, _, _, checks, _ = _published_gates(spark, folder)
     return checks
 
 
 def quality_verdict(spark: SparkSession, folder: str) -> DataFrame:
-    """One verdict per published run from its gate results."""
+    """Write one verdict per published run from its gate results, as sorted-key JSON; return them."""
     st = _stages(spark, folder, "loaded")
-    return gate_ops.verdict(st.gates.results(), st.loaded)
+    verdicts = st.keep(gate_ops.verdict(st.gates.results(), st.loaded), "verdicts")
+    manifests.write_records(verdicts, f"{st.workdir}/records/verdicts")
+    return verdicts
 
 
 def custom_sql_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -403,7 +411,7 @@ GROUP BY r.dataset, f.run_id, s.group_name, length_class
 
 def report_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Load, gate and write a Markdown report for every run whose verdict passed."""
-    st, wh, checks, verdicts = _published_gates(spark, folder)
+    st, wh, _, _, verdicts = _published_gates(spark, folder)
     tables = wh.tables()
     runs = tables["pipeline_run"]
     counts = reports.warehouse_counts(runs, tables["dim_gene"], tables["dim_sample"], tables["fact_expression"])
@@ -427,7 +435,7 @@ def library_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def library_size_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Samples of each published run whose library size is under half or over twice the run median."""
     st = _stages(spark, folder, "loaded")
-    sizes = analytics.library_sizes(st.loaded_table("fact_expression"), st.loaded_table("dim_sample"))
+    sizes = analytics.exact_library_sizes(st.loaded_table("fact_expression"), st.loaded_table("dim_sample"))
     return analytics.library_size_outliers(sizes)
 
 

@@ -50,7 +50,7 @@ class Stages:
         self._workdir = workdir
         self._run_ids = run_ids
         self.run_namespace = run_namespace or ids.new_namespace()
-        self.loaded_at = (loaded_at or dt.datetime.now(dt.timezone.utc)).replace(tzinfo=None)
+        self.loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
         self.missing_label = missing_label
         self._submissions = submissions
         
@@ -69,7 +69,7 @@ class Stages:
         so later plans start from a scan instead of the line tables.
         """
         path = f"{self.workdir}/{name}"
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)

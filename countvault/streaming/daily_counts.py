@@ -90,7 +90,7 @@ def classify_batch(batch: DataFrame, seen: DataFrame, carried_max, slices: int |
 def daily_counts(state: DataFrame) -> DataFrame:
     """day, submissions (kept), late_dropped, for days with at least one kept row."""
     return (
-        state.groupBy(F.to_date("retrieved_at").alias("day"))
+        state.groupBy(F.to_date(F.to_utc_timestamp("retrieved_at", F.current_timezone())).alias("day"))
         .agg(
             F.count_distinct(F.when(~F.col("late"), F.col("submission_id"))).alias("submissions"),
             F.count_distinct(F.when(F.col("late"), F.col("submission_id"))).alias("late_dropped"),
