@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countvault.functions import text as tx
-from countvault.operators import analytics, reports, reshape
+from countvault.operators import analytics, reports, reshape, stored_warehouse
 from countvault.operators import gates as gate_ops
 from countvault.operators.custom_checks import run_custom_checks
 from countvault.operators.validation import failure_counts
@@ -458,6 +458,20 @@ def expression_quantiles_by_dataset(spark: SparkSession, folder: str) -> DataFra
     return analytics.expression_quantiles(st.loaded_table("fact_expression"), st.loaded)
 
 
+def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/stored_{name}.parquet")
+
+
+def dataset_gene_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Genes held by every stored run of a dataset and by only some, to spot matrices cut short."""
+    return stored_warehouse.dataset_gene_coverage(_stored(spark, folder, "runs"), _stored(spark, folder, "genes"))
+
+
+def normalize_expression(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored count as counts per million and transcripts per million."""
+    return stored_warehouse.normalize_expression(_stored(spark, folder, "expression"), _stored(spark, folder, "genes"))
+
+
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     st = _stages(spark, folder)
     present = st.ingest.where(F.col("counts_sha256").isNotNull() & F.col("samples_sha256").isNotNull())
