@@ -2,7 +2,8 @@
 
 Each gate is a function of the four tables alone, grouped by a run key, so it
 checks any number of runs in one job and also judges altered tables. Gates
-over one table share one aggregate. The fact table is reduced once to its
+over one table share one aggregate. Row and negative-value counts need one row
+per run and task. For the other gates the fact table is reduced once to its
 distinct (run, gene, sample) keys with their copy counts; the uniqueness gate
 reads that aggregate and the two relationship gates roll it up further to
 (run, gene) and (run, sample) before meeting the dimensions, so the join never
@@ -70,22 +71,24 @@ class Gates:
 
     @cached_property
     def _fact_keys(self) -> DataFrame:
-        """Distinct fact keys with copy and negative-value counts."""
+        """Distinct fact keys with their copy counts."""
         run_col = "run_id" if "run_id" in self.fact.columns and self.key != "run_id" else None
         cols = [self.key] + ([run_col] if run_col else []) + ["gene_id", "sample_id"]
-        return self.fact.groupBy(*cols).agg(
-            F.count("*").alias("n"), F.count_if(F.col("expression_value") < 0).alias("neg"),
-        ).withColumn(
+        return self.fact.groupBy(*cols).agg(F.count("*").alias("n")).withColumn(
             "complete_key",
             F.col("gene_id").isNotNull() & F.col("sample_id").isNotNull()
             & (F.col(run_col).isNotNull() if run_col else F.lit(True)),
         )
 
     def _fact_stats(self) -> DataFrame:
+        """Fact rows per run, counted before any shuffle."""
+        return self._per_run(self.fact.groupBy(self.key).agg(
+            F.count("*").alias("facts"), F.count_if(F.col("expression_value") < 0).alias("negative"),
+        ))
+
+    def _fact_key_stats(self) -> DataFrame:
         return self._per_run(self._fact_keys.groupBy(self.key).agg(
-            F.sum("n").alias("facts"),
-            F.sum("neg").alias("negative"),
-            F.count_if("complete_key").alias("distinct_keys"),
+            F.sum("n").alias("facts"), F.count_if("complete_key").alias("distinct_keys"),
         ))
 
     def _relationship(self, name: str, dim: DataFrame, col: str) -> DataFrame:
@@ -100,7 +103,7 @@ class Gates:
     def results(self) -> DataFrame:
         """key, check_name, records_checked, records_failed, status for every run and gate."""
         k = self.key
-        g, s, f = self._gene_stats(), self._sample_stats(), self._fact_stats()
+        g, s, f, keys = self._gene_stats(), self._sample_stats(), self._fact_stats(), self._fact_key_stats()
         complete = (
             g.select(k, "genes").join(s.select(k, "samples"), k).join(f.select(k, "facts"), k)
         )
@@ -109,7 +112,7 @@ class Gates:
             _rows(g, k, "gene_length_positive", F.col("genes"), F.col("nonpositive")),
             _rows(s, k, "sample_metadata_complete", F.col("samples"), F.col("incomplete")),
             _rows(f, k, "expression_non_negative", F.col("facts"), F.col("negative")),
-            _rows(f, k, "expression_key_unique", F.col("facts"),
+            _rows(keys, k, "expression_key_unique", F.col("facts"),
                   F.coalesce("facts", F.lit(0)) - F.coalesce("distinct_keys", F.lit(0))),
             self._relationship("gene_relationship_valid", self.dim_gene, "gene_id"),
             self._relationship("sample_relationship_valid", self.dim_sample, "sample_id"),

@@ -69,12 +69,11 @@ def null_counts(tables: dict[str, DataFrame], runs: DataFrame, key: str = "submi
 
 
 def fact_key_counts(fact: DataFrame, key: str = "submission_id") -> DataFrame:
-    """Distinct (key, run_id, gene_id, sample_id) of the facts with their copy count `n`.
+    """Distinct (key, gene_id, sample_id) of the facts with their copy count `n`.
 
     One aggregate over the fact table, shared by the duplicate-key and orphan checks.
     """
-    cols = list(dict.fromkeys([key, "run_id", "gene_id", "sample_id"]))
-    return fact.groupBy(*cols).agg(F.count("*").alias("n"))
+    return fact.groupBy(key, "gene_id", "sample_id").agg(F.count("*").alias("n"))
 
 
 def duplicate_keys(tables: dict[str, DataFrame], key: str = "submission_id",
@@ -90,9 +89,7 @@ def duplicate_keys(tables: dict[str, DataFrame], key: str = "submission_id",
     sample = tables["dim_sample"].groupBy(key, "sample_id").agg(F.count("*").alias("copies")).select(
         key, F.lit("dim_sample").alias("table_name"), F.lit(None).cast("long").alias("gene_id"), "sample_id", "copies"
     )
-    fact = keys.groupBy(key, "gene_id", "sample_id").agg(F.sum("n").alias("copies")).select(
-        key, F.lit("fact_expression").alias("table_name"), "gene_id", "sample_id", "copies"
-    )
+    fact = keys.select(key, F.lit("fact_expression").alias("table_name"), "gene_id", "sample_id", F.col("n").alias("copies"))
     return gene.unionByName(sample).unionByName(fact).where(F.col("copies") > 1)
 
 
@@ -101,25 +98,27 @@ def orphan_facts(tables: dict[str, DataFrame], key: str = "submission_id",
     """key, gene_id, sample_id, parent: fact rows whose run, gene or sample is unknown.
 
     A null key never matches, and repeated fact rows give repeated output rows:
-    orphans are found on the distinct fact keys and expanded by their copy count.
+    orphan genes and samples are found on the distinct fact keys and expanded by
+    their copy count, the facts of unknown runs on the distinct runs.
     """
-    keys = fact_keys if fact_keys is not None else fact_key_counts(tables["fact_expression"], key)
-    out = []
-    for parent, fact_key, parent_table, parent_key in (
-        ("run", "run_id", "pipeline_run", "run_id"),
-        ("gene", "gene_id", "dim_gene", "gene_id"),
-        ("sample", "sample_id", "dim_sample", "sample_id"),
-    ):
-        cols = list(dict.fromkeys([key, fact_key]))
-        known = tables[parent_table].select(*cols[:-1], F.col(parent_key).alias(fact_key)) \
-            .where(F.col(fact_key).isNotNull()).distinct()
-        # A null key never matches the anti join, so it is reported too.
-        orphan_keys = keys.join(known, cols, "left_anti")
-        out.append(
-            orphan_keys.select(key, "gene_id", "sample_id", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
+    fact = tables["fact_expression"]
+    keys = fact_keys if fact_keys is not None else fact_key_counts(fact, key)
+    # A null key never matches an anti join, so it is reported too.
+    run_key = list(dict.fromkeys([key, "run_id"]))
+    known_runs = tables["pipeline_run"].select(*run_key).where(F.col("run_id").isNotNull()).distinct()
+    strays = fact.select(*run_key).distinct().join(known_runs, run_key, "left_anti")
+    strays = strays.select(F.col(key).alias("stray_key"), F.col("run_id").alias("stray_run"))
+    same_run = F.col(key).eqNullSafe(F.col("stray_key")) & F.col("run_id").eqNullSafe(F.col("stray_run"))
+    out = fact.join(strays, same_run, "left_semi").select(key, "gene_id", "sample_id", F.lit("run").alias("parent"))
+    for parent in ("gene", "sample"):
+        cols = [key, f"{parent}_id"]
+        known = tables[f"dim_{parent}"].select(*cols).where(F.col(cols[1]).isNotNull()).distinct()
+        orphans = keys.join(known, cols, "left_anti")
+        out = out.unionByName(
+            orphans.select(key, "gene_id", "sample_id", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
             .select(key, "gene_id", "sample_id", F.lit(parent).alias("parent"))
         )
-    return out[0].unionByName(out[1]).unionByName(out[2])
+    return out
 
 
 def load_status(runs: DataFrame, nulls: DataFrame, duplicates: DataFrame, orphans: DataFrame,

@@ -1,6 +1,8 @@
 """Plan shapes that matter at scale: no row-at-a-time Python, one shuffle for lines,
 aggregation before joins, pushed-down scans."""
 
+from countvault.operators.gates import Gates
+from countvault.operators.warehouse import duplicate_keys
 from countvault.plans.stages import Stages
 from countvault.sources.landing import Landing
 
@@ -38,3 +40,29 @@ def test_scan_prunes_columns(spark, small_dir):
     landing = Landing.read(spark, small_dir)
     plan = plan_of(landing.count_lines.select("file_id", "line_no", "line"))
     assert "ReadSchema: struct<file_id:bigint,line_no:bigint,line:string>" in plan
+
+
+def made_up_tables(spark):
+    return {
+        "pipeline_run": spark.createDataFrame([], "submission_id long, run_id string"),
+        "dim_gene": spark.createDataFrame([], "submission_id long, gene_id long, gene_length long"),
+        "dim_sample": spark.createDataFrame(
+            [], "submission_id long, sample_id string, file_name string, cell_type string, status string, group_name string"),
+        "fact_expression": spark.createDataFrame(
+            [], "submission_id long, run_id string, gene_id long, sample_id string, expression_value long"),
+    }
+
+
+def test_counting_gates_do_not_shuffle_fact_keys(spark):
+    t = made_up_tables(spark)
+    gates = Gates(t["pipeline_run"], t["dim_gene"], t["dim_sample"], t["fact_expression"])
+    for name in ("expression_non_negative", "expression_matrix_complete"):
+        plan = gates.gate(name)._jdf.queryExecution().optimizedPlan().toString()
+        groupings = [line for line in plan.splitlines() if "Aggregate [" in line]
+        assert groupings and not any("sample_id" in line for line in groupings)
+
+
+def test_fact_keys_are_shuffled_once_for_uniqueness(spark):
+    plan = duplicate_keys(made_up_tables(spark))._jdf.queryExecution().optimizedPlan().toString()
+    # One aggregate for each of the three tables.
+    assert plan.count("Aggregate [") <= 3
