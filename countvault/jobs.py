@@ -369,7 +369,7 @@ def custom_sql_checks(spark: SparkSession, folder: str) -> DataFrame:
     checks = [(r.check_id, r.sql_text) for r in st.landing.check_queries.select("check_id", "sql_text").collect()]
     loaded = st.loaded
     tables = {name: st.loaded_table(name) for name in st.tables}
-    return run_custom_checks(spark, checks, loaded, tables)
+    return run_custom_checks(spark, checks, loaded, tables, f"{new_job_folder(spark, 'checks')}/results")
 
 
 def run_provenance(spark: SparkSession, folder: str) -> DataFrame:
