@@ -12,15 +12,21 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from countvault.plans.runs import SubmissionRunner
 from countvault.schemas import LANDING
 from countvault.sources.landing import Landing
 
 
-def run_submission_stream(spark: SparkSession, landing: Landing, folder: str, state_dir: str,
-                          pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every available submission-log file (`pattern` in `folder`), then return the outcomes."""
+def start_submission_stream(spark: SparkSession, landing: Landing, folder: str, state_dir: str,
+                            pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
+                            interval: str | None = "1 minute") -> StreamingQuery:
+    """Start processing submission-log files (`pattern` in `folder`) as they arrive.
+
+    The stream stays up and looks for new files every `interval`; with None it
+    takes what is there and stops.
+    """
     state_dir = state_dir.rstrip("/")
     runner = SubmissionRunner(spark, landing, f"{state_dir}/runs")
     schema = LANDING["submissions"]
@@ -29,19 +35,29 @@ def run_submission_stream(spark: SparkSession, landing: Landing, folder: str, st
         # A replayed epoch is written again under a new attempt; the runner skips
         # submissions it has already recorded.
         path = f"{state_dir}/events/epoch={epoch}/attempt={uuid.uuid4().hex}"
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.parquet(path)
         runner.run(spark.read.schema(schema).parquet(path))
 
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (
+    writer = (
         reader.option("pathGlobFilter", pattern).parquet(folder).writeStream
         .foreachBatch(on_batch)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
-    seen = spark.read.schema(schema).parquet(f"{state_dir}/events/*/*")
-    return runner.outcomes(seen)
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+
+
+def stream_outcomes(spark: SparkSession, landing: Landing, state_dir: str) -> DataFrame:
+    """The outcome of every submission that the stream has taken so far."""
+    state_dir = state_dir.rstrip("/")
+    seen = spark.read.schema(LANDING["submissions"]).parquet(f"{state_dir}/events/*/*")
+    return SubmissionRunner(spark, landing, f"{state_dir}/runs").outcomes(seen)
+
+
+def run_submission_stream(spark: SparkSession, landing: Landing, folder: str, state_dir: str,
+                          pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process every available submission-log file, then return the outcomes."""
+    start_submission_stream(spark, landing, folder, state_dir, pattern, max_files_per_trigger, interval=None).awaitTermination()
+    return stream_outcomes(spark, landing, state_dir)
