@@ -1,11 +1,10 @@
 """Raw validation of a count matrix against its sample sheet.
 
 Each rule is data: one check row per submission (or per library column), never
-an exception. Rules over the matrix are answered by two aggregates over the
-parsed lines: one per file over data lines (identifier and length rules, row
-width) and one per (file, position) over exploded cells (count rules). Both
-aggregate map-side before the shuffle, so only one row per file, or per file
-and library column, crosses the network; the header is joined afterwards.
+an exception. All rules over the matrix are answered by one aggregate over the
+cells of its data lines, one row per file and column: identifiers are column 1,
+lengths column 2, counts the rest. It is stored, as are the headers, so the line
+table is read once for each of the two, whatever the number of rules.
 
 Rule order (first failure decides):
  0 row_width, 1 leading_columns, 2 required_columns, 3 non_empty,
@@ -18,6 +17,7 @@ Rule order (first failure decides):
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -65,77 +65,84 @@ def _check(key: str, name: str, checked: Column, failed: Column) -> list[Column]
 class MatrixChecks:
     """Per-file facts about count matrices, from which the matrix rules are read."""
 
-    def __init__(self, matrix: TextFiles):
+    def __init__(self, matrix: TextFiles, keep: Callable[[DataFrame, str], DataFrame] = lambda df, name: df):
         self.matrix = matrix
+        self.keep = keep
+
+    @cached_property
+    def cell_stats(self) -> DataFrame:
+        """Per file and column of its data lines: cells, and how many are present, whole,
+        negative, not whole or not positive; for column 1 also the distinct whole values."""
+        cells = self.matrix.data.select("file_id", F.posexplode("fields").alias("pos0", "value")).select(
+            "file_id", (F.col("pos0") + 1).cast("int").alias("position"), "value",
+            num.whole_value(F.col("value")).alias("whole"),
+        )
+        value, whole = F.col("value"), F.col("whole")
+        return cells.groupBy("file_id", "position").agg(
+            F.count("*").alias("cells"),
+            F.count("value").alias("present"),
+            F.count("whole").alias("whole"),
+            F.count_distinct(F.when(F.col("position") == 1, whole)).alias("distinct_ids"),
+            F.count_if(whole <= 0).alias("not_positive"),
+            F.count_if(num.is_negative_number(value)).alias("negative"),
+            F.count_if(value.isNotNull() & whole.isNull()).alias("not_whole"),
+        )
+
+    @cached_property
+    def columns(self) -> DataFrame:
+        """`cell_stats`, stored."""
+        return self.keep(self.cell_stats, "matrix_columns")
 
     @cached_property
     def line_stats(self) -> DataFrame:
-        """Per file: data lines, identifier and length outcomes, widest line."""
-        fields = F.col("fields")
-        gene = num.whole_value(tx.field_at(fields, 1))
-        length = num.whole_value(tx.field_at(fields, 2))
-        return (
-            self.matrix.data.select("file_id", gene.alias("gene"), length.alias("length"), F.size(fields).alias("width"))
-            .groupBy("file_id")
-            .agg(
-                F.count("*").alias("lines"),
-                F.count_if(F.col("gene").isNull()).alias("id_failed"),
-                F.count("gene").alias("id_whole"),
-                F.count_distinct("gene").alias("id_distinct"),
-                F.count_if(F.col("length").isNull()).alias("length_failed"),
-                F.count_if(F.col("length") <= 0).alias("length_nonpositive"),
-                F.max("width").alias("max_width"),
-            )
+        """Per file with data lines: their number, widest line, identifier and length outcomes."""
+
+        def of_column(position: int, stat: str) -> Column:
+            return F.coalesce(F.max(F.when(F.col("position") == position, F.col(stat))), F.lit(0))
+
+        # Every line has a first field, but maybe no second.
+        lines = of_column(1, "cells")
+        return self.columns.groupBy("file_id").agg(
+            lines.alias("data_lines"),
+            F.max("position").alias("max_width"),
+            of_column(1, "whole").alias("id_whole"),
+            (lines - of_column(1, "whole")).alias("id_failed"),
+            (of_column(1, "whole") - of_column(1, "distinct_ids")).alias("id_repeats"),
+            (lines - of_column(2, "whole")).alias("length_failed"),
+            of_column(2, "not_positive").alias("length_nonpositive"),
         )
 
     @cached_property
     def files(self) -> DataFrame:
         """One row per counts file with lines: header facts joined to line facts."""
-        header = F.col("header")
+        header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
         libs = F.slice(header, 3, F.greatest(F.size(header) - 2, F.lit(0)))
         sample_ids = F.transform(libs, tx.library_to_sample_id)
-        return self.matrix.files.join(self.line_stats, "file_id", "left").select(
+        facts = [F.coalesce(c, F.lit(0)).alias(c) for c in self.line_stats.columns if c != "file_id"]
+        return self.matrix.headers.join(self.line_stats, "file_id", "full").select(
             "file_id",
-            F.col("data_lines"),
+            *facts,
             F.size(header).alias("header_width"),
             (F.coalesce(F.try_element_at(header, F.lit(1)) == "EntrezGeneID", F.lit(False))
              & F.coalesce(F.try_element_at(header, F.lit(2)) == "Length", F.lit(False))).alias("leading_ok"),
-            F.coalesce("id_failed", F.lit(0)).alias("id_failed"),
-            (F.coalesce("id_whole", F.lit(0)) - F.coalesce("id_distinct", F.lit(0))).alias("id_repeats"),
-            F.coalesce("id_whole", F.lit(0)).alias("id_whole"),
-            F.coalesce("length_failed", F.lit(0)).alias("length_failed"),
-            F.coalesce("length_nonpositive", F.lit(0)).alias("length_nonpositive"),
-            F.coalesce("max_width", F.lit(0)).alias("max_width"),
             F.size(libs).alias("library_count"),
             (F.size(libs) - F.size(F.array_distinct(sample_ids))).alias("library_id_repeats"),
         )
 
-    @cached_property
-    def cell_stats(self) -> DataFrame:
-        """Per file and position 3 onward: present, negative and non-whole cells."""
-        cells = self.matrix.data.select(
-            "file_id", F.posexplode("fields").alias("pos0", "value")
-        ).where(F.col("pos0") >= 2)
-        value = F.col("value")
-        return cells.groupBy("file_id", (F.col("pos0") + 1).cast("int").alias("position")).agg(
-            F.count("value").alias("present"),
-            F.count_if(num.is_negative_number(value)).alias("negative"),
-            F.count_if(value.isNotNull() & num.whole_value(value).isNull()).alias("not_whole"),
-        )
-
     @cached_property
     def library_checks(self) -> DataFrame:
         """file_id, position, library_name, records_checked and the three failure counts."""
-        lines = self.matrix.files.select("file_id", F.col("data_lines"))
+        lines = self.line_stats.select("file_id", "data_lines")
+        data_lines = F.coalesce("data_lines", F.lit(0))
         return (
-            self.matrix.library_columns.join(self.cell_stats, ["file_id", "position"], "left")
-            .join(lines, "file_id")
+            self.matrix.library_columns.join(self.columns, ["file_id", "position"], "left")
+            .join(lines, "file_id", "left")
             .select(
                 "file_id",
                 "position",
                 "library_name",
-                F.col("data_lines").alias("records_checked"),
-                (F.col("data_lines") - F.coalesce("present", F.lit(0))).alias("present_failed"),
+                data_lines.alias("records_checked"),
+                (data_lines - F.coalesce("present", F.lit(0))).alias("present_failed"),
                 F.coalesce("negative", F.lit(0)).alias("negative_failed"),
                 F.coalesce("not_whole", F.lit(0)).alias("integral_failed"),
             )
@@ -184,13 +191,14 @@ class SheetChecks:
 class SubmissionValidation:
     """Every raw rule for every submission, keyed by submission_id."""
 
-    def __init__(self, submissions: DataFrame, matrix: TextFiles, sheet: TextFiles, keep=None):
-        self.keep = keep or (lambda df: df)
+    def __init__(self, submissions: DataFrame, matrix: TextFiles, sheet: TextFiles,
+                 keep: Callable[[DataFrame, str], DataFrame] = lambda df, name: df):
+        self.keep = keep  # stores a result under a name and returns it read back
         self.submissions = submissions.select(
             "submission_id", "counts_file_id", "samples_file_id",
             F.col("max_metadata_null_fraction").alias("threshold"),
         )
-        self.matrix_checks = MatrixChecks(matrix)
+        self.matrix_checks = MatrixChecks(matrix, keep)
         self.sheet_checks = SheetChecks(sheet)
         self.matrix = matrix
         self.sheet = sheet
@@ -403,7 +411,7 @@ class SubmissionValidation:
             F.col("data_lines").alias("gene_lines"),
             F.col("library_count"),
             F.col("null_fraction"),
-        ))
+        ), "validation_rules")
 
     def findings(self) -> DataFrame:
         """submission_id, rule_order, rule, status: 16 rows per submission with both files."""

@@ -116,7 +116,7 @@ class Stages:
 
     @cached_property
     def matrix(self) -> TextFiles:
-        return TextFiles(self.count_lines)
+        return TextFiles(self.count_lines, keep=lambda df: self.keep(df, "matrix_headers"))
 
     @cached_property
     def sheet(self) -> TextFiles:
@@ -173,8 +173,7 @@ class Stages:
 
     @cached_property
     def validation(self) -> SubmissionValidation:
-        return SubmissionValidation(self.submissions, self.matrix, self.sheet,
-                                    keep=lambda df: self.keep(df, "validation_rules"))
+        return SubmissionValidation(self.submissions, self.matrix, self.sheet, self.keep)
 
     @cached_property
     def validated(self) -> DataFrame:

@@ -10,6 +10,7 @@ over many file IDs, so the file is a safe unit of co-location.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -28,11 +29,17 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 class TextFiles:
-    """Parsed view of one line table: headers (line 0) and data lines (line_no >= 1)."""
+    """Parsed view of one line table: headers (line 0) and data lines (line_no >= 1).
 
-    def __init__(self, lines: DataFrame, *, sheet: bool = False):
+    `keep` may store the headers, one row per file, and return them read back, so
+    that the many steps that need them do not each search the line table.
+    """
+
+    def __init__(self, lines: DataFrame, *, sheet: bool = False,
+                 keep: Callable[[DataFrame], DataFrame] = lambda df: df):
         self._raw = lines
         self._sheet = sheet
+        self._keep = keep
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -41,9 +48,9 @@ class TextFiles:
     @cached_property
     def headers(self) -> DataFrame:
         """file_id, header: the header names of every file that has a line 0."""
-        return self.lines.where(F.col("line_no") == 0).select(
+        return self._keep(self.lines.where(F.col("line_no") == 0).select(
             "file_id", tx.header_fields("line").alias("header")
-        )
+        ))
 
     @cached_property
     def data(self) -> DataFrame:
