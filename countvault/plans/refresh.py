@@ -39,8 +39,10 @@ def refresh(spark: SparkSession, landing: Landing, state_dir: str) -> DataFrame:
     """submission_id, action ('published', 'failed' or 'skipped') for every submission."""
     state_dir = state_dir.rstrip("/")
     history = published_history(spark, landing, state_dir)
-    stages = Stages(landing, workdir=f"{state_dir}/work/{uuid.uuid4().hex}")
     subs = landing.submissions
+    runner = SubmissionRunner(spark, landing, f"{state_dir}/runs")
+    digests = runner.digest_log.update(subs)  # hashes only files that are new or were not intact
+    stages = Stages(landing, workdir=f"{state_dir}/work/{uuid.uuid4().hex}", digests=digests)
     sources = stages.ingest.select("submission_id", *KEYS)
     pending = changed_sources(sources, history)
 
@@ -55,8 +57,7 @@ def refresh(spark: SparkSession, landing: Landing, state_dir: str) -> DataFrame:
     chosen = first.unionByName(timed.where(~complete).select("submission_id"))
     chosen = stages.keep(chosen, "refresh_chosen")
 
-    runner = SubmissionRunner(spark, landing, f"{state_dir}/runs")
-    runner.run(subs.join(chosen, "submission_id", "left_semi"))
+    runner.run(subs.join(chosen, "submission_id", "left_semi"), digests)
     log = runner.warehouse.published()
     new_runs = log.join(chosen, "submission_id", "left_semi").select(
         "run_id", *KEYS, "loaded_at"

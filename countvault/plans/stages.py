@@ -40,12 +40,15 @@ class Stages:
 
     `run_namespace` seeds run IDs (a new one per job unless given) and
     `loaded_at` is the single load instant stamped on the runs of this job.
+    `digests` and `validated` are results of those steps that the caller already
+    has; they are then not computed again.
     """
 
     def __init__(self, landing: Landing, *, run_namespace: str | None = None,
                  loaded_at: dt.datetime | None = None, missing_label: str = "nan",
                  submissions: DataFrame | None = None, workdir: str | None = None,
-                 run_ids: DataFrame | None = None):
+                 run_ids: DataFrame | None = None, digests: DataFrame | None = None,
+                 validated: DataFrame | None = None):
         self.landing = landing
         self._workdir = workdir
         self._run_ids = run_ids
@@ -53,7 +56,9 @@ class Stages:
         self.loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
         self.missing_label = missing_label
         self._submissions = submissions
-        
+        self._digests = digests
+        self._validated = validated
+
     @property
     def spark(self):
         return self.landing.count_lines.sparkSession
@@ -124,6 +129,8 @@ class Stages:
 
     @cached_property
     def digests(self) -> DataFrame:
+        if self._digests is not None:
+            return self._digests
         return self.keep(fp.file_digests(fp.landed_lines(self.count_lines, self.sheet_lines)), "file_digests")
 
     @cached_property
@@ -177,6 +184,8 @@ class Stages:
 
     @cached_property
     def validated(self) -> DataFrame:
+        if self._validated is not None:
+            return self._validated
         return self.keep(self.validation.outcome(self.fingerprints), "validation")
 
     # -- transform -------------------------------------------------------------------------

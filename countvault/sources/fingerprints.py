@@ -12,12 +12,16 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countvault.sources.landing import Landing
+
 DIGEST_SCHEMA = "file_id long, role string, bytes long, md5 string, sha256 string"
 
 
@@ -101,6 +105,43 @@ def landed_lines(count_lines: DataFrame, sheet_lines: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
+class DigestLog:
+    """Digests kept under `path`, so that a file that arrived intact is hashed once.
+
+    A file that differs from its published checksum may still be landing, so it is
+    hashed again each time; the latest digest counts.
+    """
+
+    landing: Landing
+    path: str
+
+    def digests(self) -> DataFrame:
+        """file_id, role, bytes, md5, sha256: the latest digest of every hashed file."""
+        spark = self.landing.count_lines.sparkSession
+        schema = f"{DIGEST_SCHEMA}, hashed_at timestamp"
+        try:
+            log = spark.read.schema(schema).parquet(self.path)
+        except AnalysisException:  # nothing hashed yet
+            log = spark.createDataFrame([], schema)
+        latest = F.max(F.struct("hashed_at", "bytes", "md5", "sha256")).alias("latest")
+        return log.groupBy("file_id", "role").agg(latest).select(
+            "file_id", "role", "latest.bytes", "latest.md5", "latest.sha256"
+        )
+
+    def update(self, submissions: DataFrame) -> DataFrame:
+        """Hash the submissions' files not yet known to be intact; return all digests."""
+        published = self.landing.source_files.select("file_id", "role", F.lower("expected_md5").alias("md5"))
+        intact = self.digests().join(published, ["file_id", "role", "md5"], "left_semi")
+        wanted = submissions.select(F.explode(F.array("counts_file_id", "samples_file_id")).alias("file_id"))
+        new = wanted.distinct().join(intact, "file_id", "left_anti")
+        if not new.isEmpty():
+            lines = landed_lines(self.landing.count_lines, self.landing.sheet_lines).join(new, "file_id", "left_semi")
+            hashed = file_digests(lines).withColumn("hashed_at", F.current_timestamp())
+            hashed.write.mode("append").parquet(self.path)
+        return self.digests()
+
+
 def file_fingerprints(source_files: DataFrame, digests: DataFrame) -> DataFrame:
     """One row per delivered file: present, bytes, md5, sha256 (null when absent)."""
     files = source_files.select("file_id", "role")
