@@ -1,9 +1,8 @@
 """Landed text files: count matrices and sample sheets stored one row per line.
 
 A file's content is its distinct lines in `line_no` order. Lines are
-hash-partitioned by `file_id` once; de-duplication, per-file aggregates and the
-join of data lines to their header then all reuse that partitioning, so the
-large line table is shuffled exactly once. A single file is bounded (at most a
+hash-partitioned by `file_id`; de-duplication, per-file aggregates and the join
+of data lines to their header all reuse that partitioning. A single file is bounded (at most a
 few tens of thousands of lines), while a dataset delivered many times spreads
 over many file IDs, so the file is a safe unit of co-location.
 """
