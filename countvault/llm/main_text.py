@@ -31,6 +31,13 @@ consent cookie cookies copyright disqus footer gdpr header login masthead menu m
 notices notification pager pagination popup promo promoted promotion related reply replies respond search share sharing
 sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget widgets
 """.split())
+# Words that make such a name tell of the state of what is around the part: has-sidebar, comments-open.
+STATES = frozenset("has no with without open opened closed enabled disabled".split())
+# Whole names of parts after the text that can hold articles of their own.
+APPENDED = frozenset("""
+comment comments comment-list comment-section comments-area comments-list comments-section commentlist disqus_thread replies
+related related-articles related-content related-posts related-stories
+""".split())
 BODY = frozenset(["article", "main"])
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 INLINE = frozenset("""
@@ -49,10 +56,19 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|
 _WORD = re.compile(r"\w+")
 
 
+@dataclass
+class Part:
+    """An element that its names call a frame; one that holds an article is none."""
+
+    around: Part | None
+    framed: bool = True
+
+
 @dataclass
 class Block:
     body: int
     heading: bool
+    part: Part | None = None
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -60,16 +76,22 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
-def page_blocks(page: str) -> Iterator[Block]:
+def page_blocks(page: str) -> list[Block]:
     """The blocks of text outside all frames; `body` numbers the article they are in, 0 for none."""
-    stack: list[tuple[str, bool, int]] = []
-    framed, body, bodies, linked, at = False, 0, 0, False, 0
+    return [b for b in list(_blocks(page)) if not (b.part and b.part.framed)]
+
+
+def _blocks(page: str) -> Iterator[Block]:
+    """The blocks of text; whether a block's `part` is a frame is known at the end."""
+    stack: list[tuple[str, bool, int, Part | None]] = []
+    framed, body, part, bodies, linked, at = False, 0, None, 0, False, 0
+    begun = False
     block = Block(0, False)
 
     def pop_to(depth: int) -> None:
-        nonlocal framed, body
+        nonlocal framed, body, part
         del stack[depth:]
-        framed, body = stack[-1][1:] if stack else (False, 0)
+        framed, body, part = stack[-1][1:] if stack else (False, 0, None)
 
     for m in iter(lambda: _MARKUP.search(page, at), None):
         if m.start() > at and not framed:
@@ -82,8 +104,8 @@ def page_blocks(page: str) -> Iterator[Block]:
             if tag == "a":
                 linked = not m["close"]
             elif tag == "span" and not m["close"]:
-                framed = framed or _is_frame(tag, m["rest"], body)
-                stack.append((tag, framed, body))
+                framed = framed or _is_frame(tag, m["rest"], body) or not _names(tag, m["rest"], body).isdisjoint(FRAME_NAMES)
+                stack.append((tag, framed, body, part))
             elif tag == "span" and stack and stack[-1][0] == "span":
                 pop_to(len(stack) - 1)
             continue
@@ -91,6 +113,7 @@ def page_blocks(page: str) -> Iterator[Block]:
             block.parts.append(" ")
             continue
         if block.parts:
+            begun = begun or block.body > 0 and not (block.part and block.part.framed) and any(map(str.strip, block.parts))
             yield block
         linked = False
         if m["close"]:
@@ -111,11 +134,20 @@ def page_blocks(page: str) -> Iterator[Block]:
                 if open_one is not None:
                     pop_to(open_one)
             framed = framed or tag in UNSEEN or _is_frame(tag, m["rest"], body)
+            if not framed and tag in BODY:
+                holder = part
+                while holder and holder.framed:
+                    holder.framed, holder = False, holder.around
+            elif not framed and not (names := _names(tag, m["rest"], body)).isdisjoint(FRAME_NAMES):
+                if begun and not names.isdisjoint(APPENDED):
+                    framed = True
+                else:
+                    part = Part(part)
             if tag in BODY and not body:
                 bodies += 1
                 body = bodies
-            stack.append((tag, framed, body))
-        block = Block(body, tag in HEADINGS and not m["close"])
+            stack.append((tag, framed, body, part))
+        block = Block(body, tag in HEADINGS and not m["close"], part)
     if not framed:
         _add(block, page[at:], linked)
     if block.parts:
@@ -130,12 +162,24 @@ def _add(block: Block, text: str, linked: bool) -> None:
 
 
 def _is_frame(tag: str, attributes: str, body: int) -> bool:
+    """Whether an element is a frame by its kind, or hidden."""
     if tag in FRAME and not (tag == "header" and body):
         return True
-    if "=" not in attributes and "hidden" not in attributes or tag in ("html", "body", "main"):
+    if "hidden" not in attributes.lower() and "none" not in attributes.lower() or tag in ("html", "body", "main"):
         return False
-    names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not names.isdisjoint(FRAME_NAMES) or bool(_HIDDEN.search(attributes))
+    return bool(_HIDDEN.search(_NAMES.sub("", attributes) if tag in ("article", "header") else attributes))
+
+
+def _names(tag: str, attributes: str, body: int) -> set[str]:
+    """The class, id and role of an element, whole and by words; none for those that hold the text whatever their names."""
+    if "=" not in attributes or tag in ("html", "body", "article", "main") or tag == "header" and body:
+        return set()
+    found = set()
+    for name in (n for m in _NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()):
+        words = re.split(r"[^a-z]+", name)
+        if STATES.isdisjoint(words):
+            found.update(words, [name])
+    return found
 
 
 def classify(text: str, linked: int, short: int = 70, density: float = 0.15) -> bool | None:
@@ -153,7 +197,8 @@ def main_text(page: str | None) -> str:
     """The page's article: its blocks in order, one a line.
 
     Menus, page headers and footers, side bars, notices, adverts, forms and
-    readers' comments go where the page's own markup names them. Of what is left,
+    readers' comments go where the page's own markup names them; a name alone
+    never removes an article or what is around it. Of what is left,
     the first pass decides by link density, length and share of stop words; the
     second gives an undecided block the label of the nearest decided block of the
     same article. If the page marks an article, only text in it counts, and what
