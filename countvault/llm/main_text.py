@@ -69,6 +69,7 @@ class Block:
     body: int
     heading: bool
     part: Part | None = None
+    article: int = 0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -77,21 +78,21 @@ class Block:
 
 
 def page_blocks(page: str) -> list[Block]:
-    """The blocks of text outside all frames; `body` numbers the article they are in, 0 for none."""
+    """The blocks of text outside all frames; `body` numbers the article or main they are in, `article` the innermost article, 0 for none."""
     return [b for b in list(_blocks(page)) if not (b.part and b.part.framed)]
 
 
 def _blocks(page: str) -> Iterator[Block]:
     """The blocks of text; whether a block's `part` is a frame is known at the end."""
-    stack: list[tuple[str, bool, int, Part | None]] = []
+    stack: list[tuple[str, bool, int, Part | None, int]] = []
     framed, body, part, bodies, linked, at = False, 0, None, 0, False, 0
-    begun = False
+    begun, article, articles = False, 0, 0
     block = Block(0, False)
 
     def pop_to(depth: int) -> None:
-        nonlocal framed, body, part
+        nonlocal framed, body, part, article
         del stack[depth:]
-        framed, body, part = stack[-1][1:] if stack else (False, 0, None)
+        framed, body, part, article = stack[-1][1:] if stack else (False, 0, None, 0)
 
     for m in iter(lambda: _MARKUP.search(page, at), None):
         if m.start() > at and not framed:
@@ -105,7 +106,7 @@ def _blocks(page: str) -> Iterator[Block]:
                 linked = not m["close"]
             elif tag == "span" and not m["close"]:
                 framed = framed or _is_frame(tag, m["rest"], body) or not _names(tag, m["rest"], body).isdisjoint(FRAME_NAMES)
-                stack.append((tag, framed, body, part))
+                stack.append((tag, framed, body, part, article))
             elif tag == "span" and stack and stack[-1][0] == "span":
                 pop_to(len(stack) - 1)
             continue
@@ -146,8 +147,11 @@ def _blocks(page: str) -> Iterator[Block]:
             if tag in BODY and not body:
                 bodies += 1
                 body = bodies
-            stack.append((tag, framed, body, part))
-        block = Block(body, tag in HEADINGS and not m["close"], part)
+            if tag == "article":
+                articles += 1
+                article = articles
+            stack.append((tag, framed, body, part, article))
+        block = Block(body, tag in HEADINGS and not m["close"], part, article)
     if not framed:
         _add(block, page[at:], linked)
     if block.parts:
@@ -198,16 +202,17 @@ def main_text(page: str | None) -> str:
 
     Menus, page headers and footers, side bars, notices, adverts, forms and
     readers' comments go where the page's own markup names them; a name alone
-    never removes an article or what is around it. Of what is left,
-    the first pass decides by link density, length and share of stop words; the
-    second gives an undecided block the label of the nearest decided block of the
-    same article. If the page marks an article, only text in it counts, and what
-    stays undecided there is text. A null or empty page has an empty text.
+    never removes an article or what is around it. Of what is left, the first pass
+    decides by link density, length and share of stop words, and keeps links that
+    go with the text of a marked article; the second gives an undecided block the
+    label of the nearest decided block of the same article. If the page marks an
+    article, only text in it counts, and what stays undecided there is text. A null
+    or empty page has an empty text.
     """
     blocks = [(b, t) for b in page_blocks(page or "") if (t := b.text())]
     if any(b.body for b, _ in blocks):
         blocks = [(b, t) for b, t in blocks if b.body]
-    labels = [classify(t, b.linked) for b, t in blocks]
+    labels = _first_labels(blocks)
     before, after = _nearest(blocks, labels, 1), _nearest(blocks, labels, -1)[::-1]
     kept = []
     for i, (b, text) in enumerate(blocks):
@@ -227,6 +232,33 @@ def main_text(page: str | None) -> str:
     return "\n".join(kept)
 
 
+def _first_labels(blocks: list[tuple[Block, str]]) -> list[bool | None]:
+    """`classify` for each block, but in a marked article links do not stand alone.
+
+    A heading that is a link is undecided there. Blocks of links are text if text
+    of the same article stands anywhere before them or right after them, such as
+    a list of references; others, such as a menu above the title, stay links.
+    """
+    labels = [classify(t, b.linked) for b, t in blocks]
+    links = [label is False for label in labels]
+    in_main = not any(b.article for b, _ in blocks)
+    begun, after = set(), None
+    for i, (b, _) in enumerate(blocks):
+        if not links[i] and not b.heading:
+            begun.add((b.body, b.article))
+        elif links[i] and b.body and b.heading:
+            labels[i] = None
+        elif links[i] and (b.article or b.body and in_main):
+            labels[i] = (b.body, b.article) in begun
+    for i in range(len(blocks) - 1, -1, -1):
+        b = blocks[i][0]
+        if not links[i] or b.heading:
+            after = None if b.heading else (b.body, b.article)
+        elif labels[i] is False and (b.article or b.body and in_main):
+            labels[i] = after == (b.body, b.article)
+    return labels
+
+
 def _nearest(blocks: list[tuple[Block, str]], labels: list[bool | None], step: int) -> list[tuple[bool | None, int]]:
     """For each block, the last decided label on one side in its article, and how many blocks away it is."""
     found, label, far, body = [], None, 0, None
