@@ -61,12 +61,12 @@ class _Source:
 
     def __init__(self, file: io.BufferedReader):
         self.file, self.start = file, file.tell()
-        self.zipped = file.peek(2)[:2] == b"\x1f\x8b"
+        head = file.read(24)  # peek() gives less at the end of the buffer
+        file.seek(self.start)
+        self.zipped = head[:2] == b"\x1f\x8b"
         self.inflate, self.length, self.ready, self.taken = zlib.decompressobj(31), None, b"", 0
-        if self.zipped:
-            head = file.peek(24)[:24]
-            if len(head) == 24 and head[3] & 4 and head[12:14] == b"sl":
-                self.length = int.from_bytes(head[16:20], "little")
+        if self.zipped and len(head) == 24 and head[3] & 4 and head[12:14] == b"sl":
+            self.length = int.from_bytes(head[16:20], "little")
 
     def _more(self, size: int) -> bytes:
         if not self.zipped:
