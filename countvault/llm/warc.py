@@ -287,9 +287,10 @@ def archive_pages(pages: DataFrame, path: str, id: str = "page_id", url: str = "
     payload = F.coalesce(F.col(page), F.lit("")).cast("binary")
     digests = pages.select(F.col(id).alias("id"), F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("bytes")).where(F.col("bytes") >= least)
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = digests.join(firsts, "digest").where("id <> first").select(F.col("id").alias("revisit"), "first").distinct()
+    revisits = digests.join(firsts, "digest").where("id <> first").select(F.col("id").alias("revisit"), F.col("digest").alias("same"), "first").distinct()
     name = lambda c: F.concat(F.lit("urn:page:"), c.cast("string"))
-    rows = pages.select(F.col(id).alias("id"), F.col(url).cast("string").alias("target_uri"), payload.alias("payload")).join(revisits, F.col("id") == F.col("revisit"), "left")
+    rows = pages.select(F.col(id).alias("id"), F.col(url).cast("string").alias("target_uri"), payload.alias("payload"))
+    rows = rows.join(revisits, (F.col("id") == F.col("revisit")) & (F.sha2("payload", 256) == F.col("same")), "left")
     again = F.col("revisit").isNotNull()
     records = rows.select(
         F.coalesce(name(F.col("id")), F.lit("urn:page:")).alias("record_id"), F.when(again, "revisit").otherwise("response").alias("record_type"), "target_uri",
