@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from countvault.llm.chat import format_conversations
 from countvault.llm.decontaminate import benchmark_hits
 from countvault.llm.exact_dedup import duplicate_groups
+from countvault.llm.filter_audit import filter_interactions, judged_documents
 from countvault.llm.language import predict_language, train_language_model
 from countvault.llm.main_text import extract_main_text
 from countvault.llm.packing import pack_documents
@@ -101,3 +102,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def _span(finding: Column) -> Column:
     return F.concat_ws(":", finding.kind, finding.start.cast("string"), finding.getField("end").cast("string"))
+
+
+def filter_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from every source in each of their 120 orders, good and toxic documents apart."""
+    rows = judged_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return filter_interactions(rows, list("ABCDE"), losses=("good", "toxic"))
