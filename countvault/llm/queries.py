@@ -11,6 +11,7 @@ from countvault.llm.decontaminate import benchmark_hits
 from countvault.llm.exact_dedup import duplicate_groups
 from countvault.llm.filter_audit import filter_interactions, judged_documents
 from countvault.llm.language import predict_language, train_language_model
+from countvault.llm.lexical_search import best_documents
 from countvault.llm.main_text import extract_main_text
 from countvault.llm.packing import pack_documents
 from countvault.llm.secret_scan import find_secrets, train_secret_model
@@ -108,3 +109,9 @@ def filter_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove from every source in each of their 120 orders, good and toxic documents apart."""
     rows = judged_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return filter_interactions(rows, list("ABCDE"), losses=("good", "toxic"))
+
+
+def benchmark_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest in words to each benchmark item."""
+    found = best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=10)
+    return found.select("item_id", "rank", "doc_id", "score")
