@@ -12,6 +12,7 @@ from countvault.llm.exact_dedup import duplicate_groups
 from countvault.llm.filter_audit import filter_interactions, judged_documents
 from countvault.llm.language import predict_language, train_language_model
 from countvault.llm.lexical_search import best_documents
+from countvault.llm.license_scan import NOTICES, PHRASES, find_notices
 from countvault.llm.main_text import extract_main_text
 from countvault.llm.packing import pack_documents
 from countvault.llm.secret_scan import find_secrets, train_secret_model
@@ -115,3 +116,14 @@ def benchmark_searches(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents closest in words to each benchmark item."""
     found = best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=10)
     return found.select("item_id", "rank", "doc_id", "score")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of license names in every document, and the licenses that names and longer notices speak of."""
+    found = find_notices(_table(spark, folder, "documents"), PHRASES + NOTICES)
+    names = F.filter("found", lambda f: f.template < len(PHRASES))
+    starts = F.transform(names, lambda f: f.first_word)
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda f: f.label))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(names).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(names).alias("base_labels"), labels(F.col("found")).alias("labels"), F.coalesce(F.array_max(F.transform("found", lambda f: f.score)), F.lit(0.0)).alias("score"))
