@@ -24,8 +24,9 @@ from countvault.plans.stages import Stages
 from countvault.session import new_job_folder
 from countvault.sources import fingerprints as fp
 from countvault.sources import manifests
+from countvault.sources.delivered_files import DeliveredFiles, KnownDigests
 from countvault.sources.landing import Landing
-from countvault.sources.text_files import TextFiles
+from countvault.sources.text_files import TextFiles, distinct_lines
 
 
 def _landing(spark: SparkSession, folder: str) -> Landing:
@@ -90,6 +91,37 @@ def ingest_submissions(spark: SparkSession, folder: str) -> DataFrame:
     return st.ingest
 
 
+def _delivered(spark: SparkSession, folder: str) -> DeliveredFiles:
+    deliveries = spark.read.parquet(f"{folder}/deliveries.parquet")
+    return DeliveredFiles.read(deliveries, f"{new_job_folder(spark, 'deliveries')}/files")
+
+
+def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Verify both files of every delivery as served and write a JSON manifest per passing one."""
+    return ingest_delivered_files(spark, _delivered(spark, folder))
+
+
+def ingest_delivered_files(spark: SparkSession, delivered: DeliveredFiles) -> DataFrame:
+    """The same for files that were read from anywhere, such as from paths."""
+    st = Stages(delivered.landing, digests=delivered.digests)
+    files = st.submissions.select("submission_id", "counts_file_id", "samples_file_id")
+    ingest = st.ingest.join(files, "submission_id")
+    record = manifests.manifest_record(ingest.where(F.col("status") == "PASS"), st.landing.source_files)
+    manifests.write_records(record.select("submission_id", "manifest"), f"{new_job_folder(spark, 'ingest')}/manifests", "submission_id")
+    compressed = delivered.files.select(F.col("file_id").alias("counts_file_id"), "compressed_bytes", "compressed_sha256")
+    return ingest.join(compressed, "counts_file_id", "left").select(
+        F.col("submission_id").alias("delivery_id"), "run_id", "dataset", "pipeline_version", "retrieved_at", "compressed_bytes", "compressed_sha256",
+        "counts_bytes", "counts_md5", "counts_sha256", "samples_bytes", "samples_md5", "samples_sha256", "status", "failed_file")
+
+
+def scan_gzip_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every count matrix that was delivered compressed and arrived whole."""
+    deliveries = spark.read.parquet(f"{folder}/deliveries.parquet").where("counts_format = 'gzip'")
+    delivered = DeliveredFiles.read(deliveries, f"{new_job_folder(spark, 'deliveries')}/files")
+    whole = delivered.files.where("md5 IS NOT NULL").select("file_id")
+    return distinct_lines(delivered.lines("counts").join(whole, "file_id", "left_semi"))
+
+
 def write_run_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write the record of every stage, ingest to quality, as sorted-key JSON; return them as text."""
     st, _, report, _, verdicts = _published_gates(spark, folder)
@@ -485,6 +517,21 @@ def end_to_end_runs(spark: SparkSession, folder: str, state_dir: str | None = No
     return runner.run()
 
 
+def end_to_end_deliveries(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Every delivery from its files as served to a run that the gates and the users' own checks judged."""
+    checks = [tuple(r) for r in spark.read.parquet(f"{folder}/check_queries.parquet").select("check_id", "sql_text").collect()]
+    return run_delivered_files(spark, _delivered(spark, folder), state_dir or new_job_folder(spark, "runs"), checks)
+
+
+def run_delivered_files(spark: SparkSession, delivered: DeliveredFiles, state_dir: str, checks: list[tuple[int, str]]) -> DataFrame:
+    """The same for files that were read from anywhere; a stopped call goes on where it was in its state folder."""
+    runner = SubmissionRunner(spark, delivered.landing, state_dir, checks=checks, known_digests=KnownDigests(delivered.digests))
+    outcomes = runner.run()
+    judged = runner.records("quality").select("submission_id", "failed_gates", "failed_checks")
+    return outcomes.join(judged, "submission_id", "left").select(
+        F.col("submission_id").alias("delivery_id"), "last_stage", "status", "failure", "failed_gates", "failed_checks", "run_id")
+
+
 def submission_outcomes_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
     landing = _landing(spark, folder)
     runner = SubmissionRunner(spark, landing, new_job_folder(spark, "runs"))

@@ -48,9 +48,13 @@ def manifest_record(ingest: DataFrame, files: DataFrame) -> DataFrame:
     """submission_id, run_id and the nested manifest of each ingested run.
 
     `ingest` holds one row per submission with digests; `files` maps each file ID
-    to its name, origin URL and serving format.
+    to its name, origin URL and serving format, and to the size and digest of its
+    compressed bytes where these were read (they are null for landed lines).
     """
-    f = files.select("file_id", "file_name", "url", "source_format")
+    for name, kind in (("compressed_bytes", "long"), ("compressed_sha256", "string")):
+        if name not in files.columns:
+            files = files.withColumn(name, F.lit(None).cast(kind))
+    f = files.select("file_id", "file_name", "url", "source_format", "compressed_bytes", "compressed_sha256")
     counts = f.select(*[F.col(c).alias(f"c_{c}") for c in f.columns])
     samples = f.select(*[F.col(c).alias(f"s_{c}") for c in f.columns])
     t = ingest.join(counts, F.col("counts_file_id") == F.col("c_file_id"), "left").join(
@@ -58,8 +62,8 @@ def manifest_record(ingest: DataFrame, files: DataFrame) -> DataFrame:
     )
     # Keys in sorted order at every level.
     counts_src = F.struct(
-        F.lit(None).cast("long").alias("compressed_bytes"),
-        F.lit(None).cast("string").alias("compressed_sha256"),
+        F.col("c_compressed_bytes").alias("compressed_bytes"),
+        F.col("c_compressed_sha256").alias("compressed_sha256"),
         F.col("counts_md5").alias("md5"),
         F.col("counts_bytes").alias("output_bytes"),
         F.col("c_file_name").alias("output_filename"),
