@@ -8,13 +8,14 @@ checkpoint folder (`spark.checkpoint.dir`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countvault.functions import text as tx
-from countvault.operators import analytics, reports, reshape, stored_warehouse
+from countvault.operators import analytics, expression_studies, reports, reshape, stored_warehouse
 from countvault.operators import gates as gate_ops
 from countvault.operators.custom_checks import run_custom_checks
 from countvault.operators.validation import failure_counts
@@ -504,6 +505,25 @@ def normalize_expression(spark: SparkSession, folder: str) -> DataFrame:
     return stored_warehouse.normalize_expression(_stored(spark, folder, "expression"), _stored(spark, folder, "genes"))
 
 
+def _study(spark: SparkSession, folder: str, study: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    return study(*[_stored(spark, folder, name) for name in ("genes", "samples", "expression")])
+
+
+def differential_expression(spark: SparkSession, folder: str) -> DataFrame:
+    """Genes that differ between two states of a cell type, in every complete stored run."""
+    return _study(spark, folder, expression_studies.differential_expression)
+
+
+def sample_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sample's place on the first two principal components of its stored run."""
+    return _study(spark, folder, expression_studies.sample_components)
+
+
+def mislabelled_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples of stored runs that resemble another biological group more than their own."""
+    return _study(spark, folder, expression_studies.mislabelled_samples)
+
+
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     st = _stages(spark, folder)
     present = st.ingest.where(F.col("counts_sha256").isNotNull() & F.col("samples_sha256").isNotNull())
