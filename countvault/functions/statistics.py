@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Steps of the continued fraction below: enough for 1e-12 up to thousands of degrees of freedom.
-FRACTION_STEPS = 60
+FRACTION_STEPS = 30
 
 
 def _half_step_gamma_ratio(a: Column) -> Column:

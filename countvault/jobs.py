@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countvault.functions import text as tx
-from countvault.operators import analytics, expression_studies, reports, reshape, stored_warehouse
+from countvault.operators import analytics, expression_studies, provenance, reports, reshape, stored_warehouse
 from countvault.operators import gates as gate_ops
+from countvault.operators import run_differences as differences
+from countvault.operators.atlas import ExpressionAtlas
 from countvault.operators.custom_checks import run_custom_checks
 from countvault.operators.validation import failure_counts
 from countvault.plans.publish import Warehouse
@@ -524,6 +526,28 @@ def mislabelled_samples(spark: SparkSession, folder: str) -> DataFrame:
     return _study(spark, folder, expression_studies.mislabelled_samples)
 
 
+def run_differences(spark: SparkSession, folder: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Genes and samples that differ between each stored run and the one before it, or between the runs of given pairs."""
+    return differences.run_differences(_stored(spark, folder, "expression"), pairs if pairs is not None else differences.predecessors(_stored(spark, folder, "runs")))
+
+
+def expression_atlas(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Mean expression of each gene in each cell type; with a lasting state folder, only new runs are read."""
+    atlas = ExpressionAtlas(f"{state_dir or new_job_folder(spark, 'atlas')}/parts")
+    return atlas.update(*[_stored(spark, folder, name) for name in ("runs", "genes", "samples", "expression")])
+
+
+def audit_provenance(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Every recorded run with its manifest's state and the landed files it came from.
+
+    With a lasting state folder, files found intact by an earlier audit are not hashed again.
+    """
+    landing = _landing(spark, folder)
+    log = fp.DigestLog(landing, f"{state_dir or new_job_folder(spark, 'audit')}/file_digests")
+    fingerprints = fp.file_fingerprints(landing.source_files, log.update_files(landing.source_files))
+    return provenance.audit_provenance(landing.published_runs, manifests.scan_manifests(landing.run_manifests), fingerprints)
+
+
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     st = _stages(spark, folder)
     present = st.ingest.where(F.col("counts_sha256").isNotNull() & F.col("samples_sha256").isNotNull())

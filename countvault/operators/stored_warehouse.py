@@ -29,7 +29,12 @@ def dataset_gene_coverage(runs: DataFrame, genes: DataFrame) -> DataFrame:
 
 
 def normalize_expression(expression: DataFrame, genes: DataFrame) -> DataFrame:
-    """Counts per million and, by gene length, transcripts per million of every expression row.
+    """Counts per million and transcripts per million of every expression row."""
+    return normalized_counts(expression, genes).drop("expression_value")
+
+
+def normalized_counts(expression: DataFrame, genes: DataFrame) -> DataFrame:
+    """Every count with its counts per million and, by gene length, transcripts per million.
 
     Totals are exact decimals, so counts near 2^63 are safe. A gene without a
     positive length has no transcripts per million and takes no part in their sum.
@@ -41,7 +46,7 @@ def normalize_expression(expression: DataFrame, genes: DataFrame) -> DataFrame:
         F.sum(F.col("expression_value").cast("decimal(38,0)")).cast("double").alias("total"), F.sum("rate").alias("rates"))
     share = lambda part, whole: F.when(F.col(whole) != 0, 1e6 * F.col(part) / F.col(whole))
     return rows.join(sums, ["run_no", "sample_id"]).select(
-        "run_no", "gene_id", "sample_id", share("expression_value", "total").alias("cpm"), share("rate", "rates").alias("tpm"))
+        "run_no", "gene_id", "sample_id", "expression_value", share("expression_value", "total").alias("cpm"), share("rate", "rates").alias("tpm"))
 
 
 # dataset_gene_coverage in plain SQL over the stored tables (DuckDB dialect), used in tests.

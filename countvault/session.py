@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC clocks, adaptive execution (runtime
 # coalescing, skew splitting and broadcast only of measured small sides), and
@@ -60,3 +60,9 @@ def new_job_folder(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """The same rows, from now on read back from the shared checkpoint folder instead of computed again."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

@@ -131,10 +131,13 @@ class DigestLog:
 
     def update(self, submissions: DataFrame) -> DataFrame:
         """Hash the submissions' files not yet known to be intact; return all digests."""
+        return self.update_files(submissions.select(F.explode(F.array("counts_file_id", "samples_file_id")).alias("file_id")))
+
+    def update_files(self, wanted: DataFrame) -> DataFrame:
+        """The same for files given by file_id."""
         published = self.landing.source_files.select("file_id", "role", F.lower("expected_md5").alias("md5"))
         intact = self.digests().join(published, ["file_id", "role", "md5"], "left_semi")
-        wanted = submissions.select(F.explode(F.array("counts_file_id", "samples_file_id")).alias("file_id"))
-        new = wanted.distinct().join(intact, "file_id", "left_anti")
+        new = wanted.select("file_id").distinct().join(intact, "file_id", "left_anti")
         if not new.isEmpty():
             lines = landed_lines(self.landing.count_lines, self.landing.sheet_lines).join(new, "file_id", "left_semi")
             hashed = file_digests(lines).withColumn("hashed_at", F.current_timestamp())

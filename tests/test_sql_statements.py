@@ -7,6 +7,7 @@ import pytest
 
 from countvault import jobs
 from countvault.operators.analytics import CHANGED_SOURCES_SQL, DUPLICATE_DELIVERIES_SQL
+from countvault.operators.provenance import AUDIT_PROVENANCE_SQL
 from countvault.operators.reports import RUN_PROVENANCE_SQL
 from countvault.operators.validation import CHECK_NON_EMPTY_SQL
 from countvault.sources.fingerprints import FILE_FINGERPRINTS_SQL, VERIFY_CHECKSUMS_SQL
@@ -25,6 +26,7 @@ CASES = {
     "duplicate_deliveries": (DUPLICATE_DELIVERIES_SQL, jobs.duplicate_deliveries),
     "verify_checksums": (VERIFY_CHECKSUMS_SQL, jobs.verify_checksums),
     "library_to_sample_id": (LIBRARY_TO_SAMPLE_ID_SQL, jobs.library_to_sample_id),
+    "audit_provenance": (AUDIT_PROVENANCE_SQL, jobs.audit_provenance),
     "run_provenance": (RUN_PROVENANCE_SQL, jobs.run_provenance),
     "daily_submission_counts": (DAILY_SUBMISSION_COUNTS_SQL, jobs.daily_submission_counts),
 }
