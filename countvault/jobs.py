@@ -561,6 +561,19 @@ def end_to_end_runs(spark: SparkSession, folder: str, state_dir: str | None = No
     return runner.run()
 
 
+def resume_runs(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Every submission end to end, each with the first one of the same inputs, whose results serve it.
+
+    With a lasting state folder, a second run computes nothing whose inputs are unchanged.
+    """
+    landing = _landing(spark, folder)
+    runner = SubmissionRunner(spark, landing, state_dir or new_job_folder(spark, "runs"))
+    outcomes = runner.run()
+    return outcomes.join(runner.origins(landing.submissions), "submission_id", "left").select(
+        "submission_id", "last_stage", "status", "failure", "origin_submission_id",
+        F.coalesce(F.col("origin_submission_id") != F.col("submission_id"), F.lit(False)).alias("reused"))
+
+
 def end_to_end_deliveries(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Every delivery from its files as served to a run that the gates and the users' own checks judged."""
     checks = [tuple(r) for r in spark.read.parquet(f"{folder}/check_queries.parquet").select("check_id", "sql_text").collect()]

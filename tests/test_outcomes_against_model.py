@@ -93,3 +93,14 @@ def test_end_to_end(spark, odd, tmp_path):
     got = {r.submission_id: (r.last_stage, r.status, r.failure)
            for r in jobs.end_to_end_runs(spark, folder, str(tmp_path)).collect()}
     assert got == expected
+
+    # The same state folder: nothing is left to do, and every submission names its origin.
+    first = {}
+    for sid, s in sorted(model.submissions.items(), key=lambda s: (s[1]["received_at"], s[0])):
+        inputs = (ing[sid]["counts_sha256"], ing[sid]["samples_sha256"], s["pipeline_version"], s["max_metadata_null_fraction"])
+        origin = first.setdefault(inputs, sid) if ing[sid]["status"] == "PASS" else None
+        expected[sid] += (origin, origin not in (None, sid))
+    curated = lambda: {f for f in (tmp_path / "curated").rglob("*.parquet")}
+    before = curated()
+    assert {r.submission_id: tuple(r)[1:] for r in jobs.resume_runs(spark, folder, str(tmp_path)).collect()} == expected
+    assert curated() == before and any(e[4] for e in expected.values())
