@@ -21,6 +21,7 @@ from countvault.operators import run_differences as differences
 from countvault.operators.atlas import ExpressionAtlas
 from countvault.operators.custom_checks import run_custom_checks
 from countvault.operators.validation import failure_counts
+from countvault.plans import cleaning
 from countvault.plans.publish import Warehouse
 from countvault.plans.runs import SubmissionRunner
 from countvault.plans.stages import Stages
@@ -375,11 +376,8 @@ def expression_matrix_complete(spark: SparkSession, folder: str) -> DataFrame:
 
 def _published_gates(spark: SparkSession, folder: str):
     st, wh, report = _loaded_warehouse(spark, folder)
-    tables = wh.tables()
-    runs = wh.published().select("submission_id")
-    checks = gate_ops.Gates(runs, tables["dim_gene"], tables["dim_sample"], tables["fact_expression"]).results()
-    checks = st.keep(checks, "gate_results")
-    verdicts = gate_ops.verdict(checks, runs)
+    checks = st.keep(wh.gates().results(), "gate_results")
+    verdicts = gate_ops.verdict(checks, wh.published().select("submission_id"))
     manifests.write_records(verdicts, f"{st.workdir}/records/verdicts")
     return st, wh, report, checks, verdicts
 
@@ -537,6 +535,11 @@ def expression_atlas(spark: SparkSession, folder: str, state_dir: str | None = N
     return atlas.update(*[_stored(spark, folder, name) for name in ("runs", "genes", "samples", "expression")])
 
 
+def clean_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Keep only the current run of every dataset in the stored tables, as a new version of them under `root`."""
+    return cleaning.clean_warehouse(cleaning.StoredWarehouse(spark, folder, root or new_job_folder(spark, "warehouse")))
+
+
 def audit_provenance(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Every recorded run with its manifest's state and the landed files it came from.
 

@@ -41,15 +41,21 @@ def _rows(df: DataFrame, key: str, name: str, checked: Column, failed: Column) -
 
 
 class Gates:
-    """Gate results for the runs listed in `runs` (one row per run key)."""
+    """Gate results for the runs listed in `runs` (one row per run key).
+
+    `fact_keys` may give the distinct fact keys with their copies `n`, and
+    `key_results` the results of the gates over them, where these are known already.
+    """
 
     def __init__(self, runs: DataFrame, dim_gene: DataFrame, dim_sample: DataFrame, fact: DataFrame,
-                 key: str = "submission_id"):
+                 key: str = "submission_id", fact_keys: DataFrame | None = None, key_results: DataFrame | None = None):
         self.key = key
         self.runs = runs.select(key)
         self.dim_gene = dim_gene
         self.dim_sample = dim_sample
         self.fact = fact
+        self._known_keys = fact_keys
+        self._known_results = key_results
 
     def _per_run(self, agg: DataFrame) -> DataFrame:
         return self.runs.join(agg, self.key, "left")
@@ -74,7 +80,8 @@ class Gates:
         """Distinct fact keys with their copy counts."""
         run_col = "run_id" if "run_id" in self.fact.columns and self.key != "run_id" else None
         cols = [self.key] + ([run_col] if run_col else []) + ["gene_id", "sample_id"]
-        return self.fact.groupBy(*cols).agg(F.count("*").alias("n")).withColumn(
+        keys = self._known_keys if self._known_keys is not None else self.fact.groupBy(*cols).agg(F.count("*").alias("n"))
+        return keys.withColumn(
             "complete_key",
             F.col("gene_id").isNotNull() & F.col("sample_id").isNotNull()
             & (F.col(run_col).isNotNull() if run_col else F.lit(True)),
@@ -100,10 +107,19 @@ class Gates:
         )
         return _rows(self._per_run(pairs), self.key, name, F.col("pairs"), F.col("orphans"))
 
+    def key_results(self) -> DataFrame:
+        """Results of the three gates over fact keys."""
+        if self._known_results is not None:
+            return self.runs.join(self._known_results, self.key)
+        unique = _rows(self._fact_key_stats(), self.key, "expression_key_unique", F.col("facts"),
+                       F.coalesce("facts", F.lit(0)) - F.coalesce("distinct_keys", F.lit(0)))
+        return (unique.unionByName(self._relationship("gene_relationship_valid", self.dim_gene, "gene_id"))
+                .unionByName(self._relationship("sample_relationship_valid", self.dim_sample, "sample_id")))
+
     def results(self) -> DataFrame:
         """key, check_name, records_checked, records_failed, status for every run and gate."""
         k = self.key
-        g, s, f, keys = self._gene_stats(), self._sample_stats(), self._fact_stats(), self._fact_key_stats()
+        g, s, f = self._gene_stats(), self._sample_stats(), self._fact_stats()
         complete = (
             g.select(k, "genes").join(s.select(k, "samples"), k).join(f.select(k, "facts"), k)
         )
@@ -112,10 +128,7 @@ class Gates:
             _rows(g, k, "gene_length_positive", F.col("genes"), F.col("nonpositive")),
             _rows(s, k, "sample_metadata_complete", F.col("samples"), F.col("incomplete")),
             _rows(f, k, "expression_non_negative", F.col("facts"), F.col("negative")),
-            _rows(keys, k, "expression_key_unique", F.col("facts"),
-                  F.coalesce("facts", F.lit(0)) - F.coalesce("distinct_keys", F.lit(0))),
-            self._relationship("gene_relationship_valid", self.dim_gene, "gene_id"),
-            self._relationship("sample_relationship_valid", self.dim_sample, "sample_id"),
+            self.key_results(),
             _rows(complete, k, "expression_matrix_complete", F.lit(1),
                   F.when(F.coalesce("facts", F.lit(0)) == F.coalesce("genes", F.lit(0)) * F.coalesce("samples", F.lit(0)),
                          0).otherwise(1)),

@@ -18,6 +18,9 @@ from countvault.plans.runs import SubmissionRunner
 from countvault.schemas import LANDING
 from countvault.sources.landing import Landing
 
+# Micro-batches between two merges of the run records.
+MERGE_EVERY = 32
+
 
 def start_submission_stream(spark: SparkSession, landing: Landing, folder: str, state_dir: str,
                             pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
@@ -37,6 +40,8 @@ def start_submission_stream(spark: SparkSession, landing: Landing, folder: str,
         path = f"{state_dir}/events/epoch={epoch}/attempt={uuid.uuid4().hex}"
         batch.write.parquet(path)
         runner.run(spark.read.schema(schema).parquet(path))
+        if epoch % MERGE_EVERY == MERGE_EVERY - 1:
+            runner.merge_records()
 
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

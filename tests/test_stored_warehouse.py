@@ -1,5 +1,7 @@
 """Analyses of a stored warehouse against plain SQL, and totals that no long holds."""
 
+from glob import glob
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from countvault.operators.analytics import exact_library_sizes, library_size_out
 from countvault.operators.atlas import EXPRESSION_ATLAS_SQL, ExpressionAtlas
 from countvault.operators.run_differences import RUN_DIFFERENCES_SQL
 from countvault.operators.stored_warehouse import DATASET_GENE_COVERAGE_SQL, NORMALIZE_EXPRESSION_SQL
+from countvault.plans.cleaning import TABLES, StoredWarehouse, clean_warehouse
 
 
 @pytest.mark.parametrize("job, sql, keys", [
@@ -55,3 +58,25 @@ def test_atlas_reads_only_new_runs(spark, small_dir, workdir):
     assert late.keys() == fresh.keys() != early.keys() and all(late[k] == pytest.approx(fresh[k], rel=1e-9) for k in fresh)
     nothing = tables[3].limit(0)
     assert rows(atlas.update(*tables[:3], nothing)).keys() == fresh.keys()  # no count is read again
+
+
+def test_cleaning_keeps_current_runs_and_replaces_all_tables(spark, small_dir, workdir):
+    con = duckdb.connect()
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{small_dir}/stored_{name}.parquet'")
+    current = {r[0] for r in con.execute("SELECT first(run_no ORDER BY loaded_at DESC, run_no) FROM runs GROUP BY dataset").fetchall()}
+    listed = {r[0] for r in con.execute("SELECT run_no FROM runs").fetchall()}
+    sizes = {r[0]: r[1:] for r in con.execute("SELECT run_no, count(*), sum(expression_value::HUGEINT)::VARCHAR FROM expression GROUP BY 1").fetchall()}
+    warehouse = StoredWarehouse(spark, small_dir, workdir)
+    earlier = warehouse.table("expression")
+    found = {r.run_no: r for r in clean_warehouse(warehouse).collect()}
+    assert {r.run_no for r in found.values() if r.action == "kept"} == current and listed <= found.keys()
+    for run, r in found.items():
+        assert r.action == ("kept" if run in current else "superseded" if run in listed else "leftover")
+        assert (r.expression_rows, str(r.total_count)) == (sizes.get(run, (0, "0")) if run in current else (0, "0"))
+    assert earlier.count() == sum(s[0] for s in sizes.values())  # a reader that began before
+    first = clean_warehouse(warehouse)
+    assert {r.action for r in first.collect()} == {"kept"}
+    assert len(glob(f"{workdir}/*/expression")) == 2
+    warehouse.remove_replaced()
+    assert len(glob(f"{workdir}/*/expression")) == 1 and {r.run_no for r in warehouse.table("runs").collect()} == current
