@@ -8,15 +8,20 @@ from collections.abc import Iterable, Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet
 from pyspark.sql import DataFrame, functions as F
 
 from countvault.llm.worker_state import kept, new_key
+from countvault.session import new_job_folder
 
 # Digits, lower-case letters and every byte of a non-ASCII character stay, upper
 # case is lowered and all else separates words.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
-HIT_TYPE = "struct<n_words: long, hits: array<struct<start: long, end: long, first_word: long, last_word: long, items: array<string>>>>"
+HIT_TYPE = "struct<n_words: long, n_hit: long, items: array<string>, hits: array<struct<start: long, end: long, first_word: long, last_word: long>>>"
+_ARROW_HITS = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("hits", pa.list_(pa.struct([
+    ("start", pa.int64()), ("end", pa.int64()), ("first_word", pa.int64()), ("last_word", pa.int64())])))])
 
 
 def words_of(text: str | None) -> tuple[bytes, list[bytes]]:
@@ -31,102 +36,100 @@ def item_windows(text: str | None, window: int) -> set[str]:
     return {" ".join(w.decode("latin-1") for w in words[i:i + window]) for i in range(max(1, len(words) - window + 1))} - {""}
 
 
-def window_blocks(benchmark: Iterable, window: int, most: int) -> Iterator[dict[str, list[str]]]:
-    """The windows with the items that hold them, in blocks of about `most` windows."""
-    block = defaultdict(set)
-    for item, text in benchmark:
+def build_automaton(items: Iterable[tuple[str, str | None]], window: int) -> ahocorasick.Automaton:
+    """Finds every window of the items; each stands for its number of words and the items that hold it."""
+    holders = defaultdict(set)
+    for item, text in items:
         for w in item_windows(text, window):
-            block[w].add(item)
-        if len(block) >= most:
-            yield {w: sorted(items) for w, items in block.items()}
-            block = defaultdict(set)
-    if block:
-        yield {w: sorted(items) for w, items in block.items()}
-
-
-def _automaton(block: dict[str, list[str]]) -> ahocorasick.Automaton:
+            holders[w].add(item)
     automaton = ahocorasick.Automaton()
-    for w, items in block.items():
-        automaton.add_word(f" {w} ", (w.count(" ") + 1, items))
-    automaton.make_automaton()
+    for w, names in holders.items():
+        automaton.add_word(f" {w} ", (w.count(" ") + 1, tuple(names)))
+    if holders:
+        automaton.make_automaton()
     return automaton
 
 
-def find_hits(automaton: ahocorasick.Automaton | None, text: str | None) -> dict:
-    """One pass over the text; places in the original are counted in code points."""
-    plain, words = words_of(text)
-    hits = []
-    if words and automaton is not None and len(automaton):
-        found = list(automaton.iter(" " + b" ".join(words).decode("latin-1") + " "))
+class Scanned:
+    """A text, the places of windows found in it so far, and the items that these belong to."""
+
+    def __init__(self, text: str | None):
+        self.text = text or ""
+        words = words_of(text)[1]
+        self.n_words = len(words)
+        self.joined = " " + b" ".join(words).decode("latin-1") + " "
+        self.places: set[tuple[int, int]] = set()
+        self.items: set[str] = set()
+
+    def scan(self, automaton: ahocorasick.Automaton) -> None:
+        """One pass over the words."""
+        found = list(automaton.iter(self.joined)) if self.n_words and len(automaton) else []
         if found:
-            letter = np.frombuffer(plain, np.uint8) != 32
+            blanks = np.flatnonzero(np.frombuffer(self.joined.encode("latin-1"), np.uint8) == 32)
+            last = np.searchsorted(blanks, [at for at, _ in found]) - 1
+            self.places.update(zip((last - [size for _, (size, _) in found] + 1).tolist(), last.tolist()))
+            for names in {names for _, (_, names) in found}:
+                self.items.update(names)
+
+    def result(self) -> dict:
+        """Places in the original are counted in code points."""
+        places, n_hit, reached = sorted(self.places), 0, -1
+        for first, last in places:
+            n_hit += max(0, last - max(first - 1, reached))
+            reached = max(reached, last)
+        hits = []
+        if places:
+            letter = np.frombuffer(words_of(self.text)[0], np.uint8) != 32
             starts = np.flatnonzero(letter & ~np.concatenate([[False], letter[:-1]]))
             ends = np.flatnonzero(letter & ~np.concatenate([letter[1:], [False]])) + 1
-            points = np.concatenate([[0], np.cumsum((np.frombuffer(text.encode("utf-8", "replace"), np.uint8) & 0xC0) != 0x80)])
-            closing = np.cumsum([len(w) + 1 for w in words])
-            for at, (size, items) in found:
-                last = int(np.searchsorted(closing, at))
-                first = last - size + 1
-                hits.append({"start": int(points[starts[first]]), "end": int(points[ends[last]]), "first_word": first, "last_word": last, "items": items})
-    return {"n_words": len(words), "hits": hits}
+            points = np.concatenate([[0], np.cumsum((np.frombuffer(self.text.encode("utf-8", "replace"), np.uint8) & 0xC0) != 0x80)])
+            hits = [{"start": int(points[starts[a]]), "end": int(points[ends[b]]), "first_word": a, "last_word": b} for a, b in places]
+        return {"n_words": self.n_words, "n_hit": n_hit, "items": sorted(self.items), "hits": hits}
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text",
-                   window: int = 10, block_windows: int = 20_000, keep: bool = False) -> DataFrame:
+                   window: int = 10, block_chars: int = 150_000, keep: bool = False) -> DataFrame:
     """Where windows of benchmark items occur in documents, however they overlap.
 
     Texts are compared by their words: runs of digits, letters (A-Z as a-z) and
     non-ASCII characters. An item's windows are its runs of `window` words, or all
-    its words if it has fewer; an item without words has none. The benchmark is
-    read in blocks of about `block_windows` windows, each one automaton that every
-    document passes through once; the documents are not shuffled.
+    its words if it has fewer; an item without words has none.
+
+    The documents are read once and not shuffled. The benchmark is stored in the
+    cluster's shared folder in parts of about `block_chars` characters. A task holds
+    the automaton of one part at a time: a small benchmark's only one from start to
+    end, those of a larger one in turn for each batch of documents. Memory is thus
+    bounded whatever the benchmark's size.
 
     Returns the document's key, `n_words`, `n_hit` (words inside any occurrence),
-    `items` (sorted distinct item IDs as strings) and `hits` (places in the
-    original, in code points, of every occurrence). With `keep`, all columns of
-    `docs` come first and the results are in one last column. A null text has no
-    words; an item with a null ID counts as the item "null".
+    `items` (sorted distinct item IDs as strings) and `hits` (the distinct places of
+    occurrences in the original, in code points and in words). With `keep`, all
+    columns of `docs` come first and the results are in one last column. A null text
+    has no words; an item with a null ID counts as the item "null".
     """
-    source = docs.select("*") if keep else docs.select(F.col(id).alias(id))
-    found = source if keep else docs.select(F.col(id).alias(id), F.col(text).alias(f"{id} text"))
-    text_column = F.col(text) if keep else F.col(f"{id} text")
-    rows = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("null")), F.col(item_text)).toLocalIterator()
-    names = []
-    for block in window_blocks(rows, window, block_windows):
-        names.append(f"{id} hits {len(names)}")
-        found = found.withColumn(names[-1], _scan(docs, block)(text_column))
-    if not names:
-        names, found = [f"{id} hits 0"], found.withColumn(f"{id} hits 0", _scan(docs, {})(text_column))
-    hits = F.concat(*[F.col(f"`{n}`.hits") for n in names])
-    result = F.struct(
-        F.col(f"`{names[0]}`.n_words").alias("n_words"), _covered(hits).alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.transform(hits, lambda h: h.items)))).alias("items"), hits.alias("hits"))
-    found = found.withColumn(f"{id} result", result)
-    if keep:
-        return found.drop(*names)
-    return found.select(F.col(id), F.col(f"`{id} result`.*"))
-
-
-def _covered(hits):
-    """Words inside at least one hit; the hits are first put in order."""
-    ordered = F.array_sort(F.transform(hits, lambda h: F.struct(h.first_word.alias("a"), h.last_word.alias("b"))))
-    start = F.struct(F.lit(-1).cast("long").alias("last"), F.lit(0).cast("long").alias("n"))
-    step = lambda s, h: F.struct(F.greatest(s.last, h.b).alias("last"), (s.n + F.greatest(h.b - F.greatest(s.last, h.a - 1), F.lit(0))).alias("n"))
-    return F.aggregate(ordered, start, step, lambda s: s.n)
-
-
-def _scan(docs: DataFrame, block: dict[str, list[str]]):
-    windows = docs.sparkSession.sparkContext.broadcast(block)
+    items = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("null")).alias("item"), F.col(item_text).alias("text"))
+    n_parts = 1 + (items.agg(F.sum(F.char_length("text"))).first()[0] or 0) // block_chars
+    folder = f"{new_job_folder(docs.sparkSession, 'benchmark')}/items"
+    items.withColumn("part", F.pmod(F.xxhash64("item", "text"), F.lit(n_parts))).repartition("part").write.partitionBy("part").parquet(folder)
     key = new_key()
 
+    def automaton(part: int) -> ahocorasick.Automaton:
+        fs, path = pa.fs.FileSystem.from_uri(folder)
+        files = fs.get_file_info(pa.fs.FileSelector(f"{path}/part={part}", allow_not_found=True))
+        tables = [pa.parquet.ParquetFile(fs.open_input_file(f.path)).read().to_pydict() for f in files if f.path.endswith(".parquet")]
+        return build_automaton([pair for t in tables for pair in zip(t["item"], t["text"])], window)
+
     @F.arrow_udf(HIT_TYPE)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = kept("automaton", key, lambda: _automaton(windows.value))
         for batch in batches:
-            yield pa.array([find_hits(automaton, t.as_py()) for t in batch], _ARROW_HITS)
-
-    return scan.asNondeterministic()
-
-
-_ARROW_HITS = pa.struct([("n_words", pa.int64()), ("hits", pa.list_(pa.struct([
-    ("start", pa.int64()), ("end", pa.int64()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("items", pa.list_(pa.string()))])))])
+            texts = [Scanned(t.as_py()) for t in batch]
+            for part in range(n_parts):
+                held = kept("automaton", f"{key}-{part}", lambda: automaton(part))
+                for t in texts:
+                    t.scan(held)
+            yield pa.array([t.result() for t in texts], _ARROW_HITS)
+
+    scan = scan.asNondeterministic()
+    if keep:
+        return docs.withColumn(f"{id} result", scan(F.col(text)))
+    return docs.select(F.col(id).alias(id), scan(F.col(text)).alias(f"{id} result")).select(F.col(id), F.col(f"`{id} result`.*"))
