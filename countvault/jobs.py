@@ -524,6 +524,11 @@ def mislabelled_samples(spark: SparkSession, folder: str) -> DataFrame:
     return _study(spark, folder, expression_studies.mislabelled_samples)
 
 
+def similar_genes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every gene of a stored run, the ten genes whose expression follows it most closely."""
+    return _study(spark, folder, expression_studies.similar_genes)
+
+
 def run_differences(spark: SparkSession, folder: str, pairs: DataFrame | None = None) -> DataFrame:
     """Genes and samples that differ between each stored run and the one before it, or between the runs of given pairs."""
     return differences.run_differences(_stored(spark, folder, "expression"), pairs if pairs is not None else differences.predecessors(_stored(spark, folder, "runs")))

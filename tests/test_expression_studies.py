@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from countvault import jobs
 from countvault.functions.statistics import two_sided_t
+from countvault.operators.expression_studies import mislabelled_samples, sample_components, similar_genes
 from tests.brute_force import read
 
 
@@ -132,10 +133,31 @@ def test_mislabelled_samples(spark, small_dir, runs):
         assert (found[key][1], found[key][3]) == pytest.approx((own_r, best_r), abs=1e-9), key
 
 
+@pytest.mark.parametrize("block", [4096, 60])
+def test_similar_genes(spark, small_dir, runs, block):
+    tables = [spark.read.parquet(f"{small_dir}/stored_{name}.parquet") for name in ("genes", "samples", "expression")]
+    found = defaultdict(dict)
+    for r in similar_genes(*tables, block=block).collect():
+        found[r.run_no, r.gene_id][r["rank"]] = (r.similar_gene_id, r.similarity)
+    expected = {}
+    for run, (ids, samples, y) in runs.items():
+        varied = np.ptp(y, axis=1) > 1e-6
+        if len(samples) < 3 or varied.sum() < 2:
+            continue
+        ids, r = np.array(ids)[varied], np.corrcoef(y[varied])
+        for i, gene in enumerate(ids):
+            expected[run, gene] = {int(g): v for g, v in zip(ids, r[i]) if g != gene}
+    assert found.keys() == expected.keys() and found
+    for key, ranked in found.items():
+        near = expected[key]
+        best = sorted(near.values(), reverse=True)[:10]
+        assert sorted(ranked) == list(range(1, len(best) + 1)) and len({g for g, _ in ranked.values()}) == len(best)
+        assert [ranked[i + 1][1] for i in range(len(best))] == pytest.approx(best, abs=1e-6)
+        assert all(near[g] == pytest.approx(v, abs=1e-6) for g, v in ranked.values())
+
+
 # Made-up tables: a run of equal samples, one with a missing count, and one of a single sample.
 def test_runs_without_variance_or_completeness(spark):
-    from countvault.operators.expression_studies import mislabelled_samples, sample_components
-
     cells = [(1, g, s, 10 * g) for g in (1, 2, 3) for s in "abc"] + [(2, 1, "a", 5), (2, 2, "a", 6), (2, 1, "b", 7)] + [(3, g, "a", g) for g in (1, 2)]
     expression = spark.createDataFrame(cells, "run_no long, gene_id long, sample_id string, expression_value long")
     genes = spark.createDataFrame([(r, g) for r, n in ((1, 3), (2, 2), (3, 2)) for g in range(1, n + 1)], "run_no long, gene_id long")
