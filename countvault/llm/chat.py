@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -74,12 +75,19 @@ def repair(roles: list[str | None], before: int = START, after: int | None = Non
     return turns[::-1]
 
 
+# A control marker in a text, with any backslashes that already set it apart.
+_MARKER = re.compile(r"<\|(?=\\*im_(?:start|end)\|>)")
+
+
 def render(role: str, inserted: str | None, merged: bool, text: str | None, first: bool, last: bool) -> str:
-    """This turn's part of the conversation; the parts of all turns in order are the whole."""
+    """This turn's part of the conversation; the parts of all turns in order are the whole.
+
+    A control marker in the text gets a backslash after its first bar, so no text can open or close a turn.
+    """
     opened = lambda r: f"<|im_start|>{r}\n"
     closed = "<|im_end|>\n"
     head = "\n\n" if merged else ("" if first else closed) + (opened(inserted) + closed if inserted else "") + opened(role)
-    return head + (text or "") + (closed if last else "")
+    return head + _MARKER.sub(r"<|\\", text or "") + (closed if last else "")
 
 
 _RESULT = "turn long, role string, repaired_role string, inserted_role string, merged boolean, rendered string"
