@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countvault.functions import text as tx
-from countvault.operators import analytics, expression_studies, provenance, reports, reshape, stored_warehouse
+from countvault.operators import analytics, export, expression_studies, provenance, reports, reshape, stored_warehouse
 from countvault.operators import gates as gate_ops
 from countvault.operators import run_differences as differences
 from countvault.operators.atlas import ExpressionAtlas
@@ -25,7 +25,7 @@ from countvault.plans import cleaning
 from countvault.plans.publish import Warehouse
 from countvault.plans.runs import SubmissionRunner
 from countvault.plans.stages import Stages
-from countvault.session import new_job_folder
+from countvault.session import kept, new_job_folder
 from countvault.sources import fingerprints as fp
 from countvault.sources import manifests
 from countvault.sources.delivered_files import DeliveredFiles, KnownDigests
@@ -529,6 +529,15 @@ def similar_genes(spark: SparkSession, folder: str) -> DataFrame:
     return _study(spark, folder, expression_studies.similar_genes)
 
 
+def export_runs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write every complete stored run as a gzip count matrix and a sample sheet; return their sizes and digests."""
+    lines = export.run_lines(*[_stored(spark, folder, name) for name in ("genes", "samples", "expression")])
+    files = kept(export.write_run_files(lines, target or new_job_folder(spark, "export")))
+    of = lambda kind, count: files.where(F.col("kind") == kind).select("run_no", F.col("lines").alias(count), F.col("bytes").alias(f"{kind}_bytes"), F.col("sha256").alias(f"{kind}_sha256"))
+    return of("matrix", "genes").join(of("sheet", "samples"), "run_no").select(
+        "run_no", "genes", "samples", "matrix_bytes", "matrix_sha256", "sheet_bytes", "sheet_sha256")
+
+
 def run_differences(spark: SparkSession, folder: str, pairs: DataFrame | None = None) -> DataFrame:
     """Genes and samples that differ between each stored run and the one before it, or between the runs of given pairs."""
     return differences.run_differences(_stored(spark, folder, "expression"), pairs if pairs is not None else differences.predecessors(_stored(spark, folder, "runs")))
