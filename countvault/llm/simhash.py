@@ -84,9 +84,9 @@ def close_fingerprints(prints: DataFrame, distance: int = 2, segments: int = 16,
 
 
 def _through_neighbours(prints: DataFrame, distance: int) -> DataFrame:
-    """Links of fingerprints at most two bits apart, by the fingerprints one bit from both."""
+    """Links of fingerprints at most `distance` bits apart, by the fingerprints between them."""
     if distance > 2:
-        raise ValueError("crowded keys can be resolved for distances up to 2")
+        return _through_midpoints(prints, distance)
     flips = [0] + ([1 << i if i < 63 else -(1 << 63) for i in range(FINGERPRINT_BITS)] if distance else [])
     near = prints.select("print", F.explode(F.array(*[F.lit(f).cast("long") for f in flips])).alias("flip"))
     near = near.select("print", F.col("print").bitwiseXOR(F.col("flip")).alias("between"), (F.col("flip") != 0).alias("moved"))
@@ -97,6 +97,24 @@ def _through_neighbours(prints: DataFrame, distance: int) -> DataFrame:
     return near.join(least, "between").where("print <> b").select(F.col("print").alias("a"), "b")
 
 
+def _through_midpoints(prints: DataFrame, distance: int) -> DataFrame:
+    """The same for any distance: two close fingerprints have one halfway between them.
+
+    All that are at most half the distance from a midpoint are close to each
+    other, so each is linked to the least of them. An odd distance adds those one
+    bit further out, which are close to the inner ones only. A fingerprint has
+    2,081 midpoints for a distance of 3 or 4, and 43,745 for 5 or 6.
+    """
+    # Each step flips one more bit above those flipped so far, or stops (bit 64).
+    near = prints.select("print", F.col("print").alias("between"), F.lit(0).alias("next"))
+    for _ in range((distance + 1) // 2):
+        near = near.select("print", "between", F.explode(F.sequence("next", F.lit(64))).alias("bit")).select(
+            "print", F.expr("between ^ IF(bit < 64, shiftleft(1L, bit), 0L)").alias("between"), F.least(F.col("bit") + 1, F.lit(64)).alias("next"))
+    inner = F.bit_count(F.col("print").bitwiseXOR(F.col("between"))) <= distance // 2
+    least = near.groupBy("between").agg(F.min(F.when(inner, F.col("print"))).alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return near.join(least, "between").where("print <> b").select(F.col("print").alias("a"), "b")
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 2) -> DataFrame:
     """The fingerprint and near-duplicate group of each document.
 

@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
 from xxhash import xxh64_intdigest
 
 from countvault.llm.components import connected_components
@@ -95,6 +96,18 @@ def test_links_of_crowded_keys_join_the_same_components(spark):
         assert {p: found.get(p, p) for p in prints} == expected
 
 
+@pytest.mark.parametrize("distance", [0, 1, 3, 4])
+def test_links_at_any_distance(spark, distance):
+    rng = random.Random(distance)
+    centres = [rng.getrandbits(63) for _ in range(12)]
+    prints = sorted({c ^ sum(1 << b for b in rng.sample(range(63), rng.randint(0, distance + 2))) for c in centres for _ in range(8)})
+    expected = expected_components(dict(zip(prints, prints)), distance)
+    frame = spark.createDataFrame([(p,) for p in prints], "print long")
+    for dense in (1, 1000):
+        found = {r.node: r.component for r in connected_components(close_fingerprints(frame, distance, dense=dense)).collect()}
+        assert {p: found.get(p, p) for p in prints} == expected
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 1001), (5, 5)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
