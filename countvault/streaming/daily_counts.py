@@ -5,13 +5,16 @@ its retrieved_at is more than seven days before the greatest retrieved_at of
 the rows before it; late rows are dropped and counted per day apart. A copy of
 a submission already seen counts once.
 
-Spark's own watermark moves once per micro-batch, not per row, so each
-micro-batch is handled in `foreachBatch`: the running maximum is a prefix
-maximum, computed in parallel as the maximum of (the state carried from
-earlier batches, the maxima of earlier range slices of the batch, the running
-maximum within the row's slice). Every batch writes its classified rows to
-`<state>/epochs/epoch=<id>/attempt=<new id>` and then notes the finished
-attempt in `<state>/done`; readers take one finished attempt per epoch, so a
+No micro-batch reads earlier rows. Spark's state store knows the submissions seen
+so far. Spark's own watermark moves once per micro-batch, not per row, so
+lateness is judged in `foreachBatch`: the running maximum is a prefix maximum,
+computed in parallel as the maximum of (the greatest time of earlier batches, the
+maxima of earlier range slices of the batch, the running maximum within the
+row's slice).
+
+Every batch writes its counts per day to `<state>/days/epoch=<id>/attempt=<new id>`
+and then notes the finished attempt, with the greatest time so far, in
+`<state>/done/epoch=<id>`. Readers take one finished attempt per epoch, so a
 batch replayed after a restart from the checkpoint never counts a row twice.
 """
 
@@ -24,12 +27,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countvault.schemas import LANDING
+from countvault.session import kept
 
 LATE_AFTER = "INTERVAL 7 DAYS"
-STATE_SCHEMA = "submission_id long, received_at timestamp, retrieved_at timestamp, late boolean, epoch long"
-
-
-DONE_SCHEMA = "epoch long, attempt string"
+DAYS_SCHEMA = "day date, submissions long, late_dropped long, greatest timestamp"
+DONE_SCHEMA = "attempt string, greatest timestamp"
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -39,21 +41,8 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Classified rows of every finished epoch, one attempt per epoch.
-
-    An epoch replayed after a stop is written again under a new attempt; the
-    `done` log names the finished attempts; one per epoch is read (a replay holds the
-    same rows).
-    """
-    done = _read(spark, f"{state_dir}/done", DONE_SCHEMA)
-    first = done.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-    rows = _read(spark, f"{state_dir}/epochs", STATE_SCHEMA + ", attempt string")
-    return rows.join(first, ["epoch", "attempt"], "left_semi").drop("attempt")
-
-
-def classify_batch(batch: DataFrame, seen: DataFrame, carried_max, slices: int | None = None) -> DataFrame:
-    """submission_id, received_at, retrieved_at, late for the new rows of one batch.
+def classify_batch(batch: DataFrame, carried_max, slices: int | None = None) -> DataFrame:
+    """retrieved_at and late for the rows of one batch, each a submission not seen before.
 
     The running maximum of retrieved_at over the (received_at, submission_id) order
     is a parallel prefix maximum: rows are range-partitioned on that order into
@@ -64,10 +53,8 @@ def classify_batch(batch: DataFrame, seen: DataFrame, carried_max, slices: int |
     spark = batch.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ["received_at", "submission_id"]
-    rows = (
+    rows = kept(
         batch.select("submission_id", "received_at", "retrieved_at")
-        .dropDuplicates(["submission_id"])
-        .join(seen, "submission_id", "left_anti")
         .repartitionByRange(n, *order)
         .withColumn("slice", F.spark_partition_id())
     )
@@ -82,21 +69,24 @@ def classify_batch(batch: DataFrame, seen: DataFrame, carried_max, slices: int |
         F.max("retrieved_at").over(within), F.col("earlier_max"), F.lit(carried_max).cast("timestamp")
     )
     return rows.join(earlier, "slice").select(
-        "submission_id", "received_at", "retrieved_at",
+        "retrieved_at",
         F.coalesce(F.col("retrieved_at") < prefix - F.expr(LATE_AFTER), F.lit(False)).alias("late"),
     )
 
 
-def daily_counts(state: DataFrame) -> DataFrame:
-    """day, submissions (kept), late_dropped, for days with at least one kept row."""
-    return (
-        state.groupBy(F.to_date(F.to_utc_timestamp("retrieved_at", F.current_timezone())).alias("day"))
-        .agg(
-            F.count_distinct(F.when(~F.col("late"), F.col("submission_id"))).alias("submissions"),
-            F.count_distinct(F.when(F.col("late"), F.col("submission_id"))).alias("late_dropped"),
-        )
-        .where(F.col("submissions") > 0)
-    )
+def count_days(rows: DataFrame) -> DataFrame:
+    """day, submissions (kept), late_dropped and the greatest time of the classified rows."""
+    return rows.groupBy(F.to_date(F.to_utc_timestamp("retrieved_at", F.current_timezone())).alias("day")).agg(
+        F.count_if(~F.col("late")).alias("submissions"), F.count_if("late").alias("late_dropped"), F.max("retrieved_at").alias("greatest"))
+
+
+def daily_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """day, submissions (kept), late_dropped over all finished batches, for days with at least one kept row."""
+    done = _read(spark, f"{state_dir}/done", DONE_SCHEMA + ", epoch long")
+    first = done.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    days = _read(spark, f"{state_dir}/days", DAYS_SCHEMA + ", epoch long, attempt string").join(first, ["epoch", "attempt"], "left_semi")
+    return (days.groupBy("day").agg(F.sum("submissions").alias("submissions"), F.sum("late_dropped").alias("late_dropped"))
+            .where("submissions > 0"))
 
 
 def run_daily_counts(spark: SparkSession, folder: str, state_dir: str, pattern: str = "*.parquet",
@@ -105,26 +95,27 @@ def run_daily_counts(spark: SparkSession, folder: str, state_dir: str, pattern:
     state_dir = state_dir.rstrip("/")
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        prior = _state(spark, state_dir).where(F.col("epoch") < epoch)
-        carried = prior.agg(F.max("retrieved_at")).first()[0]
-        out = classify_batch(batch, prior.select("submission_id"), carried)
+        carried = _read(spark, f"{state_dir}/done/epoch={epoch - 1}", DONE_SCHEMA).agg(F.max("greatest")).first()[0]
         attempt = uuid.uuid4().hex
-        (out.write.mode("overwrite")
-         .parquet(f"{state_dir}/epochs/epoch={epoch}/attempt={attempt}"))
-        spark.createDataFrame([(epoch, attempt)], DONE_SCHEMA).write.mode("append").parquet(f"{state_dir}/done")
+        days = f"{state_dir}/days/epoch={epoch}/attempt={attempt}"
+        count_days(classify_batch(batch, carried)).coalesce(1).write.parquet(days)
+        greatest = F.greatest(F.max("greatest"), F.lit(carried).cast("timestamp"))
+        (spark.read.schema(DAYS_SCHEMA).parquet(days).agg(F.lit(attempt).alias("attempt"), greatest.alias("greatest"))
+         .write.mode("append").parquet(f"{state_dir}/done/epoch={epoch}"))
 
     reader = spark.readStream.schema(LANDING["submissions"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    new_submissions = reader.option("pathGlobFilter", pattern).parquet(folder).dropDuplicates(["submission_id"])
     query = (
-        reader.option("pathGlobFilter", pattern).parquet(folder).writeStream
+        new_submissions.writeStream
         .foreachBatch(on_batch)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return daily_counts(_state(spark, state_dir))
+    return daily_counts(spark, state_dir)
 
 
 # The same result as one SQL window over the whole log (DuckDB dialect), used to test
