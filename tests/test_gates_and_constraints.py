@@ -96,6 +96,14 @@ def test_repeated_facts(clean):
     assert len(dups) == 9 and all(d.copies == 2 and d.table_name == "fact_expression" for d in dups)
 
 
+def test_repeats_are_found_where_all_totals_agree(spark):
+    # Run 1 has every gene and sample twice, but repeats two pairs and lacks two; run 2 is a complete grid.
+    rows = [(1, 1, "a"), (1, 1, "a"), (1, 2, "b"), (1, 2, "b"), (2, 1, "a"), (2, 1, "b"), (2, 2, "a"), (2, 2, "b")]
+    fact = spark.createDataFrame(rows, "submission_id long, gene_id long, sample_id string")
+    assert [r.submission_id for r in wh.irregular_runs(fact).collect()] == [1]
+    assert wh.facts_of(fact, wh.irregular_runs(fact)).count() == 4
+
+
 def test_missing_dimension_rows(clean):
     st, t = clean
     t1 = dict(t, dim_gene=t["dim_gene"].where(~marked()))

@@ -21,6 +21,12 @@ def test_curation_has_no_python_and_one_line_shuffle(spark, small_dir):
     assert plan.count("count_lines.parquet") == 1
 
 
+def test_curated_data_is_stored_in_few_files(spark, odd_dir):
+    st = Stages(Landing.read(spark, odd_dir))
+    assert st.curated.count() > 1
+    assert not any("submission_id=" in name for name in st.samples.inputFiles())
+
+
 def test_validation_aggregates_before_joining_headers(spark, small_dir):
     st = Stages(Landing.read(spark, small_dir))
     plan = plan_of(st.validation.matrix_checks.cell_stats)
