@@ -5,6 +5,7 @@ from countvault.operators.gates import Gates
 from countvault.operators.warehouse import duplicate_keys
 from countvault.plans.stages import Stages
 from countvault.sources.landing import Landing
+from tests.builders import make_landing
 
 
 def plan_of(df) -> str:
@@ -21,9 +22,9 @@ def test_curation_has_no_python_and_one_line_shuffle(spark, small_dir):
     assert plan.count("count_lines.parquet") == 1
 
 
-def test_curated_data_is_stored_in_few_files(spark, odd_dir):
-    st = Stages(Landing.read(spark, odd_dir))
-    assert st.curated.count() > 1
+def test_curated_data_is_stored_in_few_files(spark):
+    st = Stages(make_landing(spark, [{"submission_id": i} for i in (1, 2)]))
+    assert st.curated.count() == 2
     assert not any("submission_id=" in name for name in st.samples.inputFiles())
 
 
