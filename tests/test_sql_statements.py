@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from countvault import jobs
+from countvault.jobs import WAREHOUSE_EXAMPLE_SQL
 from countvault.operators.analytics import CHANGED_SOURCES_SQL, DUPLICATE_DELIVERIES_SQL
 from countvault.operators.provenance import AUDIT_PROVENANCE_SQL
 from countvault.operators.reports import RUN_PROVENANCE_SQL
@@ -55,3 +56,11 @@ def test_job_matches_sql(spark, folder, name):
     sql, job = CASES[name]
     got = sorted(tuple(normalise(v) for v in row) for row in job(spark, path).collect())
     assert got == duck_rows(path, sql)
+
+
+def test_example_sql_adds_up_counts_beyond_a_long(spark):
+    spark.sql("SELECT 'r' AS run_id, 'd' AS dataset").createOrReplaceTempView("pipeline_run")
+    spark.sql("SELECT 'r' AS run_id, id AS gene_id, 500 AS gene_length FROM range(3)").createOrReplaceTempView("dim_gene")
+    spark.sql("SELECT 'r' AS run_id, 'a' AS sample_id, 'g' AS group_name").createOrReplaceTempView("dim_sample")
+    spark.sql(f"SELECT 'r' AS run_id, id AS gene_id, 'a' AS sample_id, {2 ** 62} AS expression_value FROM range(3)").createOrReplaceTempView("fact_expression")
+    assert [(r.facts, r.total_count) for r in spark.sql(WAREHOUSE_EXAMPLE_SQL).collect()] == [(3, 3 * 2 ** 62)]
