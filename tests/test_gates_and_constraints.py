@@ -1,6 +1,9 @@
 """Quality gates and load constraints on a clean small warehouse and on altered copies."""
 
+from functools import reduce
+
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countvault.operators import gates as gate_ops
@@ -151,3 +154,18 @@ def test_verdict(clean, spark):
     assert [c.check_name for c in v[7].checks] == ["a", "b"]
     assert v[8].status == "FAIL" and v[9].status == "PASS"
     assert (v[10].check_count, v[10].status) == (0, "PASS")
+
+
+def test_only_runs_that_may_break_a_constraint_are_doubtful(clean):
+    st, t = clean
+    fact, gene, sample = t["fact_expression"], t["dim_gene"], t["dim_sample"]
+    swapped = F.when((F.col("gene_id") == 1) & (F.col("sample_id") == "A.1"), 2).otherwise(F.col("gene_id"))
+    altered = [
+        {"fact_expression": fact.withColumn("gene_id", swapped)},  # one pair twice, another missing
+        {"dim_gene": gene.unionByName(gene.where("gene_id = 1"))},
+        {"dim_sample": sample.where("sample_id <> 'A.3'")},
+        {"dim_sample": sample.withColumn("status", F.lit(None).cast("string"))},
+        {"fact_expression": fact.withColumn("run_id", F.lit("not-a-run"))},
+    ]
+    found = [wh.doubtful_runs(t | a).withColumn("case", F.lit(i)) for i, a in enumerate([{}, *altered])]
+    assert sorted(r.case for r in reduce(DataFrame.unionByName, found).collect()) == [1, 2, 3, 4, 5]
