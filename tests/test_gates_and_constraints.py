@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from countvault.operators import gates as gate_ops
 from countvault.operators import warehouse as wh
+from countvault.operators.custom_checks import run_custom_checks
 from countvault.plans.stages import Stages
 from tests.builders import make_landing
 
@@ -169,3 +170,13 @@ def test_only_runs_that_may_break_a_constraint_are_doubtful(clean):
     ]
     found = [wh.doubtful_runs(t | a).withColumn("case", F.lit(i)) for i, a in enumerate([{}, *altered])]
     assert sorted(r.case for r in reduce(DataFrame.unionByName, found).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_checks_add_up_counts_beyond_a_long(spark, clean, tmp_path):
+    st, t = clean
+    t = t | {"fact_expression": t["fact_expression"].withColumn("expression_value", F.lit(2 ** 62))}
+    total = "SELECT IF(SUM(expression_value) = 6 * CAST(4611686018427387904 AS DECIMAL(38, 0)), 'PASS', 'FAIL') AS status FROM"
+    checks = [(1, f"{total} fact_expression GROUP BY sample_id"),
+              (2, f"{total} dim_sample s LEFT JOIN fact_expression f ON f.sample_id = s.sample_id GROUP BY s.sample_id")]
+    found = run_custom_checks(spark, checks, st.curated, t, str(tmp_path / "results")).collect()
+    assert sorted((r.check_id, r.rows, r.outcome) for r in found) == [(1, 3, "PASS"), (2, 3, "PASS")]
