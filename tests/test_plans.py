@@ -4,6 +4,7 @@ aggregation before joins, pushed-down scans."""
 from countvault.operators.gates import Gates
 from countvault.operators.warehouse import duplicate_keys
 from countvault.plans.stages import Stages
+from countvault.sources import fingerprints as fp
 from countvault.sources.landing import Landing
 from tests.builders import make_landing
 
@@ -35,6 +36,14 @@ def test_validation_aggregates_before_joining_headers(spark, small_dir):
     assert "Generate posexplode" in plan
 
 
+def test_heavy_work_on_lines_uses_all_partitions(spark, small_dir):
+    st = Stages(Landing.read(spark, small_dir))
+    for df in (st.expression_rows(), st.validation.matrix_checks.cell_stats, fp.file_digests(fp.landed_lines(st.count_lines, st.sheet_lines))):
+        plan = plan_of(df)
+        # Adaptive execution never merges partitions whose number was given.
+        assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
 def test_validation_reads_matrix_lines_once(spark, small_dir):
     st = Stages(Landing.read(spark, small_dir))
     checks = st.validation.matrix_checks
@@ -46,8 +55,6 @@ def test_validation_reads_matrix_lines_once(spark, small_dir):
 
 def test_only_hashing_uses_python(spark, small_dir):
     st = Stages(Landing.read(spark, small_dir))
-    from countvault.sources import fingerprints as fp
-
     plan = plan_of(fp.file_digests(fp.landed_lines(st.count_lines, st.sheet_lines)))
     assert "MapInPandas" in plan or "MapInArrow" in plan
 
