@@ -1,10 +1,13 @@
 """Plan shapes that matter at scale: no row-at-a-time Python, one shuffle for lines,
 aggregation before joins, pushed-down scans."""
 
+from pathlib import Path
+
 from countvault.operators.gates import Gates
 from countvault.operators.warehouse import duplicate_keys
 from countvault.plans.stages import Stages
 from countvault.sources import fingerprints as fp
+from countvault.sources import manifests
 from countvault.sources.landing import Landing
 from tests.builders import make_landing
 
@@ -89,3 +92,11 @@ def test_fact_keys_are_shuffled_once_for_uniqueness(spark):
     plan = duplicate_keys(made_up_tables(spark))._jdf.queryExecution().optimizedPlan().toString()
     # One aggregate for each of the three tables.
     assert plan.count("Aggregate [") <= 3
+
+
+def test_tasks_share_in_writing_a_folder_for_each_submission(spark, workdir):
+    records = spark.range(40).coalesce(1).selectExpr("id AS submission_id", "'x' AS manifest")
+    manifests.write_records(records, f"{workdir}/records", "submission_id")
+    files = list(Path(workdir).glob("records/submission_id=*/part-*"))
+    assert len(files) == 40
+    assert len({f.name.split("-")[1] for f in files}) > 1  # the number of the task
