@@ -47,6 +47,12 @@ def test_heavy_work_on_lines_uses_all_partitions(spark, small_dir):
         assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
 
 
+def test_numbers_are_read_without_lambda_functions(spark, small_dir):
+    # Spark compiles no step with a lambda function together with its neighbours.
+    st = Stages(Landing.read(spark, small_dir))
+    assert "lambda" not in plan_of(st.validation.matrix_checks.cell_stats)
+
+
 def test_validation_reads_matrix_lines_once(spark, small_dir):
     st = Stages(Landing.read(spark, small_dir))
     checks = st.validation.matrix_checks
